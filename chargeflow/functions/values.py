@@ -43,4 +43,4 @@ def is_success(result_code: Column) -> Column:
 
 def money_text(amount: Column, decimals: int = 2) -> Column:
     """A number as plain text with a fixed number of decimals and no grouping."""
-    return F.format_string(f"%.{decimals}f", amount.cast(f"decimal(38,{decimals})"))
+    return amount.cast(f"decimal(38,{decimals})").cast("string")

@@ -39,18 +39,20 @@ def build_session(master: str = "local[*]", app_name: str = "chargeflow",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to a shared file system.  Only when it is
-    unset (a local run or a test) a private folder is created and recorded in
-    the session, so later calls in the same session use it too.
+    On a cluster this must be set (when the session is created) to a shared
+    file system.  Only when it is unset, as in a local run, a private folder
+    is created and registered as the context's checkpoint folder, so later
+    calls in the same session use it too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="chargeflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None)
+    if root:
+        return root
+    existing = sc.getCheckpointDir()
+    if existing:
+        return existing
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="chargeflow-"))
+    return sc.getCheckpointDir()
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
