@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _BAD = "_unparsed"
+_JSON_SPACE = " \t\n\r"  # the whitespace JSON allows around values
 
 # Strict JSON: no single quotes, no NaN/Infinity tokens, no comments.
 _PARSE_OPTIONS = {
@@ -26,22 +27,28 @@ def text_schema(fields: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(f, T.StringType()) for f in fields])
 
 
-def json_object_fields(text: Column, fields: Sequence[str]) -> tuple[Column, dict[str, Column]]:
-    """Parse ``text`` as one JSON object and pick ``fields`` (case-sensitive) as text.
+def parse_object(text: Column, fields: Sequence[str]) -> Column:
+    """One ``from_json`` of ``text`` into a struct of text fields plus a corrupt-record marker."""
+    schema = T.StructType(text_schema(fields).fields + [T.StructField(_BAD, T.StringType())])
+    return F.from_json(text, schema, _PARSE_OPTIONS)
+
+
+def object_ok(parsed: Column, text: Column) -> Column:
+    """True when ``text`` held exactly one complete JSON object.
 
-    Returns ``(parse_ok, {field: column})``.  ``parse_ok`` is false for null,
-    empty or blank text, truncated JSON, arrays, scalars and trailing content
-    after the object; then every field is null.  The parse is a single
-    ``from_json`` with an explicit schema, evaluated once per row.
+    False for null, empty or blank text, truncated JSON, arrays, scalars and
+    trailing content after the object.
     """
-    schema = T.StructType(text_schema(fields).fields + [T.StructField(_BAD, T.StringType())])
-    parsed = F.from_json(text, schema, _PARSE_OPTIONS)
-    ok = (parsed.isNotNull() & parsed[_BAD].isNull()
-          & F.coalesce(text.rlike(r"^\s*\{[\s\S]*\}\s*$"), F.lit(False)))
-    return ok, {f: parsed[f] for f in fields}
+    bare = F.trim(text, F.lit(_JSON_SPACE))
+    return (parsed.isNotNull() & parsed[_BAD].isNull()
+            & F.coalesce(bare.startswith("{") & bare.endswith("}"), F.lit(False)))
+
 
+def json_object_fields(parsed: Column, text: Column, fields: Sequence[str]) -> tuple[Column, dict[str, Column]]:
+    """``(parse_ok, {field: column})`` from a struct made by :func:`parse_object`.
 
-def parse_struct(text: Column, fields: Sequence[str]) -> Column:
-    """A struct holding ``ok`` and the text fields, for a single projection step."""
-    ok, cols = json_object_fields(text, fields)
-    return F.struct(ok.alias("ok"), *[F.when(ok, c).alias(name) for name, c in cols.items()])
+    Fields are case-sensitive, a missing field is null, a JSON number keeps its
+    textual form, and every field is null when ``parse_ok`` is false.
+    """
+    ok = object_ok(parsed, text)
+    return ok, {f: F.when(ok, parsed[f]) for f in fields}

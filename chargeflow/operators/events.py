@@ -12,10 +12,12 @@ removes copies moves small rows, never raw payloads.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargeflow.functions.json_fields import parse_struct
+from chargeflow.functions.json_fields import json_object_fields, parse_object
 from chargeflow.functions.text import strip_bom_and_cr, utf8_text
 from chargeflow.functions.values import (
     amount_2dp, compact_ts, duration_ms, first_chars, is_success,
@@ -49,28 +51,44 @@ UNKNOWN_PROVINCE = "UNKNOWN"
 
 
 def distinct_messages(df: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """One row per message key; rows repeating a key are copies, so any one is kept."""
-    return df.dropDuplicates(key or MESSAGE_KEY)
+    """One row per message key; rows repeating a key are copies, so any one is kept.
+
+    In batch, copies are identical rows (every column derives from the same
+    message), so a plain ``distinct`` removes them with a hash aggregate and
+    map-side combining.  A stream keeps the seen keys in its state store.
+    """
+    if df.isStreaming:
+        return df.dropDuplicates(key or MESSAGE_KEY)
+    return df.distinct()
 
 
 def _parsed(df: DataFrame, text: Column, fields: list[str], keep: list[str]) -> DataFrame:
-    """Project ``keep`` plus the text and one parse of it; then flatten the fields."""
+    """Project ``keep`` plus the text, parse it once, then flatten the fields.
+
+    The decoded rows are observed (row and bad-JSON counts, reported as the
+    query's observed metrics).  The observation also keeps later filters on
+    decoded fields above the parse: pushed below it, the optimizer would
+    inline the parse into the filter and run it twice per row.
+    """
     step = df.select(*keep, text.alias("text"))
-    step = step.select(*keep, "text", parse_struct(F.col("text"), fields).alias("j"))
-    return step.select(*keep, "text", F.col("j.ok").alias("parse_ok"),
-                       *[F.col(f"j.{f}").alias(f) for f in fields])
+    step = step.select(*keep, "text", parse_object(F.col("text"), fields).alias("_j"))
+    ok, cols = json_object_fields(F.col("_j"), F.col("text"), fields)
+    out = step.select(*keep, "text", ok.alias("parse_ok"), *[c.alias(f) for f, c in cols.items()])
+    return out.observe(f"decoded_{uuid.uuid4().hex[:12]}", F.count(F.lit(1)).alias("rows"),
+                       F.count_if(~F.col("parse_ok")).alias("bad_json"))
+
+
+ENVELOPE_KEEP = ["topic", "partition", "offset", "timestamp"]
 
 
-def decode_recharge(msgs: DataFrame) -> DataFrame:
+def decode_recharge(msgs: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Envelope plus ``text``, ``parse_ok`` and the recharge fields as text (copies kept)."""
-    return _parsed(msgs, utf8_text(F.col("value")), RECHARGE_FIELDS,
-                   ["topic", "partition", "offset", "timestamp"])
+    return _parsed(msgs, utf8_text(F.col("value")), RECHARGE_FIELDS, ENVELOPE_KEEP + list(extra or []))
 
 
-def decode_payment(msgs: DataFrame) -> DataFrame:
+def decode_payment(msgs: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Envelope plus ``text``, ``parse_ok`` and the payment fields as text (copies kept)."""
-    return _parsed(msgs, utf8_text(F.col("value")), PAYMENT_FIELDS,
-                   ["topic", "partition", "offset", "timestamp"])
+    return _parsed(msgs, utf8_text(F.col("value")), PAYMENT_FIELDS, ENVELOPE_KEEP + list(extra or []))
 
 
 def decode_log_lines(files: DataFrame) -> DataFrame:

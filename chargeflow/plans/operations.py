@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chargeflow.functions.text import strip_trailing_cr, utf8_text
+from chargeflow.functions.text import strip_trailing_cr
 from chargeflow.operators import events as ev
 from chargeflow.operators.enrich import lookup_table
 from chargeflow.plans.inputs import Inputs
@@ -201,12 +201,10 @@ def daily_ingest_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     bytes_of = F.coalesce(F.octet_length(F.col("value")), F.lit(0))
     r = inp.recharge_msgs.withColumn("_bytes", bytes_of)
-    r_ev = ev.recharge_events(ev._parsed(r, utf8_text(F.col("value")), ev.RECHARGE_FIELDS,
-                                         [*MESSAGE_COLS, "timestamp", "_bytes"]))
+    r_ev = ev.recharge_events(ev.decode_recharge(r, ["_bytes"]))
     r_ok = r_ev.kind.isin("notification", "request") & r_ev.reason.isNull()
     p = inp.payment_msgs.withColumn("_bytes", bytes_of)
-    p_ev = ev.payment_events(ev._parsed(p, utf8_text(F.col("value")), ev.PAYMENT_FIELDS,
-                                        [*MESSAGE_COLS, "timestamp", "_bytes"]))
+    p_ev = ev.payment_events(ev.decode_payment(p, ["_bytes"]))
     rows = (r_ev.select(*MESSAGE_COLS, "timestamp", "_bytes", r_ok.alias("ok"))
             .unionByName(p_ev.select(*MESSAGE_COLS, "timestamp", "_bytes", p_ev.reason.isNull().alias("ok"))))
     rows = ev.distinct_messages(rows)
