@@ -165,6 +165,28 @@ def valid_requests(events: DataFrame, ids: list[str] | None = None) -> DataFrame
         F.col("provinceCode").alias("province_code"))
 
 
+def valid_recharges(events: DataFrame, ids: list[str] | None = None) -> DataFrame:
+    """Valid notifications and valid requests from one pass, tagged by ``kind``.
+
+    Reports needing both kinds read the topic and parse each payload once.
+    Start, end and duration are null for requests.
+    """
+    ids = ids if ids is not None else ["topic", "partition", "offset", "timestamp"]
+    rows = events.where(F.col("kind").isin("notification", "request") & F.col("reason").isNull())
+    is_n = F.col("kind") == "notification"
+    typed = rows.select(
+        *[F.col(c) for c in ids], "kind", "amount",
+        F.col("bussinessRst").alias("result_code"),
+        is_success(F.col("bussinessRst")).alias("success"),
+        F.when(is_n, compact_ts(first_chars(F.col("requestId"), 17))).alias("start_ts"),
+        F.when(is_n, compact_ts(F.col("receiveNotifyTime"))).alias("end_ts"),
+        F.col("requestId").alias("request_id"),
+        first_chars(F.col("requestId"), 10).alias("hour"),
+        first_chars(F.col("requestId"), 12).alias("minute"),
+        F.col("provinceCode").alias("province_code"))
+    return with_duration(typed)
+
+
 def recharge_rejects(events: DataFrame) -> DataFrame:
     """Rejected recharge messages with their first failing check and the decoded payload."""
     return events.where(F.col("reason").isNotNull()).select(

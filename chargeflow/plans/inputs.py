@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chargeflow.operators.enrich import attach_province, lookup_table
 from chargeflow.operators.events import (
     decode_log_lines, decode_payment, decode_recharge, distinct_messages, payment_events,
-    recharge_events, valid_notifications, valid_payments, valid_requests,
+    recharge_events, valid_notifications, valid_payments, valid_recharges, valid_requests,
 )
 from chargeflow.sources import landed
 from chargeflow.sources.provinces import province_dimension
@@ -68,6 +68,11 @@ class Inputs:
         rows = distinct_messages(valid_requests(self.recharge_events()))
         return attach_province(rows, self.provinces, strict=strict) if with_province else rows
 
+    def recharges(self, with_province: bool = True) -> DataFrame:
+        """Valid notifications and requests together (column ``kind``), one row per message."""
+        rows = distinct_messages(valid_recharges(self.recharge_events()))
+        return attach_province(rows, self.provinces) if with_province else rows
+
     def payment_events(self) -> DataFrame:
         return payment_events(decode_payment(self.payment_msgs))
 

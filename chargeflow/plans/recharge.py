@@ -223,26 +223,20 @@ def sampled_daily_amount(spark: SparkSession, data_dir: str, fraction: float = 0
 
 
 def province_daily_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per province and day: notification counts, rate, amount and mean time; request counts."""
-    inp = Inputs(spark, data_dir)
-    n = inp.notifications().withColumn("day", F.substring("request_id", 1, 8))
-    r = inp.requests().withColumn("day", F.substring("request_id", 1, 8))
-    # One shuffle: both sides are tagged and aggregated together by (province, day).
-    rows = n.select("province", "day", F.lit(1).alias("is_n"), F.col("success").alias("n_ok"),
-                    "amount", "duration_ms", F.lit(False).alias("r_fail")).unionByName(
-        r.select("province", "day", F.lit(0).alias("is_n"), F.lit(False).alias("n_ok"),
-                 F.lit(None).cast("decimal(18,2)").alias("amount"),
-                 F.lit(None).cast("bigint").alias("duration_ms"),
-                 (~F.col("success")).alias("r_fail")))
-    g = rows.groupBy("province", "day").agg(
-        F.sum("is_n").cast("bigint").alias("notification_count"),
-        F.count_if("n_ok").alias("success_count"),
-        money(F.sum("amount")).alias("total_amount"),
-        (F.avg("duration_ms") / F.lit(1000.0)).alias("mean_duration_s"),
-        F.count_if(F.col("is_n") == 0).alias("request_count"),
-        F.count_if("r_fail").alias("request_failure_count"))
-    g = g.withColumn("total_amount", F.when(F.col("notification_count") > 0,
-                                            F.coalesce("total_amount", F.lit(0.0))))
+    """Per province and day: notification counts, rate, amount and mean time; request counts.
+
+    Notifications and requests come from one decode of the topic and are
+    aggregated together by (province, day) in one shuffle.
+    """
+    rows = Inputs(spark, data_dir).recharges()
+    is_n = F.col("kind") == "notification"
+    g = rows.groupBy("province", F.substring("request_id", 1, 8).alias("day")).agg(
+        F.count_if(is_n).alias("notification_count"),
+        F.count_if(is_n & F.col("success")).alias("success_count"),
+        money(F.sum(F.when(is_n, F.col("amount")))).alias("total_amount"),
+        (F.avg(F.when(is_n, F.col("duration_ms"))) / F.lit(1000.0)).alias("mean_duration_s"),
+        F.count_if(~is_n).alias("request_count"),
+        F.count_if(~is_n & ~F.col("success")).alias("request_failure_count"))
     return g.select("province", "day", "notification_count", "success_count",
                     ratio("success_count", "notification_count").alias("success_rate"),
                     "total_amount", "mean_duration_s", "request_count", "request_failure_count")
@@ -258,16 +252,13 @@ def error_code_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_notification_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, distinct request ids seen as requests, as notifications, in both and unmatched.
 
-    Both sides are tagged and grouped by request id in one shuffle (no join),
+    One decode yields both kinds; ids are grouped in one shuffle (no join),
     then counted per day.
     """
-    inp = Inputs(spark, data_dir)
-    req = ev.valid_requests(inp.recharge_events(), ids=[]).select(
-        "request_id", F.lit(True).alias("is_req"), F.lit(False).alias("is_not"))
-    nt = ev.valid_notifications(inp.recharge_events(), ids=[]).select(
-        "request_id", F.lit(False).alias("is_req"), F.lit(True).alias("is_not"))
-    ids = req.unionByName(nt).groupBy("request_id").agg(
-        F.bool_or("is_req").alias("is_req"), F.bool_or("is_not").alias("is_not"))
+    rows = valid_recharges_of(Inputs(spark, data_dir))
+    ids = rows.groupBy("request_id").agg(
+        F.bool_or(F.col("kind") == "request").alias("is_req"),
+        F.bool_or(F.col("kind") == "notification").alias("is_not"))
     g = ids.groupBy(F.substring("request_id", 1, 8).alias("day")).agg(
         F.count_if("is_req").alias("request_ids"), F.count_if("is_not").alias("notified_ids"),
         F.count_if(F.col("is_req") & F.col("is_not")).alias("matched_ids"))
@@ -276,6 +267,12 @@ def request_notification_reconciliation(spark: SparkSession, data_dir: str) -> D
                     (F.col("notified_ids") - F.col("matched_ids")).alias("unmatched_notifications"))
 
 
+def valid_recharges_of(inp: Inputs) -> DataFrame:
+    """Request ids and kinds of valid requests and notifications (copies need no removal here,
+    since ids are compared as distinct values)."""
+    return ev.valid_recharges(inp.recharge_events(), ids=[]).select("kind", "request_id")
+
+
 def amount_rollup_province_day_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and amounts at (province, day, hour), (province, day), province and overall."""
     n = Inputs(spark, data_dir).notifications().withColumn("day", F.substring("request_id", 1, 8))
