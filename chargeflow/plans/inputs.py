@@ -29,17 +29,27 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return landed.read_table(self.spark, self.data_dir, name)
 
+    def spread(self, df: DataFrame) -> DataFrame:
+        """Spread a scan that yields fewer splits than the cluster has cores.
+
+        A landed table written as one unsplittable file would otherwise decode
+        every payload in a single task.  Large inputs already have many
+        splits and pass through unchanged, without a shuffle.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
     @property
     def recharge_msgs(self) -> DataFrame:
-        return self.table(landed.RECHARGE_TABLE)
+        return self.spread(self.table(landed.RECHARGE_TABLE))
 
     @property
     def payment_msgs(self) -> DataFrame:
-        return self.table(landed.PAYMENT_TABLE)
+        return self.spread(self.table(landed.PAYMENT_TABLE))
 
     @property
     def recharge_files(self) -> DataFrame:
-        return self.table(landed.RECHARGE_FILES_TABLE)
+        return self.spread(self.table(landed.RECHARGE_FILES_TABLE))
 
     @property
     def province_lines(self) -> DataFrame:
