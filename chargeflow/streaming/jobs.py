@@ -55,8 +55,10 @@ LEDGER_SCHEMA = T.StructType([
 def land_in_chunks(df: DataFrame, path: str, time_col: str = "timestamp", chunks: int = 4) -> str:
     """Replay a landed table into ``path`` as ``chunks`` files in arrival order.
 
-    Each chunk is appended by its own write, so file modification times follow
-    arrival time and a file stream takes the chunks in that order.
+    Each chunk is appended by its own write as one file, so file modification
+    times follow arrival time and a file stream reading one file per trigger
+    takes one chunk per micro-batch, in that order.  This is a backfill and
+    test tool; a live job reads the topic itself.
     """
     secs = F.unix_seconds(F.col(time_col))
     lo, hi = df.agg(F.min(secs), F.max(secs)).first()
@@ -66,7 +68,7 @@ def land_in_chunks(df: DataFrame, path: str, time_col: str = "timestamp", chunks
     width = max(1, (hi - lo + 1) // chunks + 1)
     tagged = df.withColumn("_chunk", F.floor((secs - F.lit(lo)) / F.lit(width)))
     for i in range(chunks):
-        tagged.where(F.col("_chunk") == i).drop("_chunk").write.mode("append").parquet(path)
+        tagged.where(F.col("_chunk") == i).drop("_chunk").coalesce(1).write.mode("append").parquet(path)
     return path
 
 
@@ -153,8 +155,8 @@ def recharge_stream(spark: SparkSession, path: str, max_files: int | None = 1) -
 
 
 def _land_recharge(spark: SparkSession, data_dir: str, run: StreamRun, chunks: int = 4) -> str:
-    return land_in_chunks(Inputs(spark, data_dir).recharge_msgs, os.path.join(run.root, "landing"),
-                          chunks=chunks)
+    return land_in_chunks(Inputs(spark, data_dir).table(landed.RECHARGE_TABLE),
+                          os.path.join(run.root, "landing"), chunks=chunks)
 
 
 def stream_notifications(raw: DataFrame, provinces: DataFrame | None = None) -> DataFrame:
@@ -261,8 +263,8 @@ def _month_phone_field(df: DataFrame) -> F.Column:
 def payment_daily_totals_job(spark: SparkSession, data_dir: str, chunks: int = 4) -> DataFrame:
     """Payment amount per day in a key-value hash, plus a month-and-phone side hash."""
     run = StreamRun(run_folder(spark, "payment-daily"))
-    path = land_in_chunks(Inputs(spark, data_dir).payment_msgs, os.path.join(run.root, "landing"),
-                          chunks=chunks)
+    path = land_in_chunks(Inputs(spark, data_dir).table(landed.PAYMENT_TABLE),
+                          os.path.join(run.root, "landing"), chunks=chunks)
     hashes_day = KeyValueHashes(run.sink("hash_day"))
     hashes_mp = KeyValueHashes(run.sink("hash_month_phone"))
 
@@ -311,6 +313,25 @@ def _print_rows(rows) -> None:
         print(f"{r['topic']}\t{r['partition']}\t{r['offset']}\t{r['text']}")
 
 
+def land_typed(rows: DataFrame, run: StreamRun, name: str, available_now: bool = True) -> str:
+    """Stream typed rows into a Parquet file sink (exactly once, its own checkpoint).
+
+    Several metrics then read the typed table as a stream, so each payload is
+    parsed, checked, deduplicated and labelled once, not once per metric.
+    Readers only see files the sink has committed.
+    """
+    path = run.sink(name)
+    w = (rows.writeStream.format("parquet").outputMode("append")
+         .option("checkpointLocation", run.checkpoint(name)).option("path", path))
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=f"{TRIGGER_SECONDS} seconds")
+    run.queries.append(w.start())
+    return path
+
+
+def typed_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return spark.readStream.schema(schema).parquet(path)
+
+
 def notification_metrics_job(spark: SparkSession, data_dir: str, chunks: int = 4) -> DataFrame:
     """The notification job with all four metrics: one stream, one checkpoint per output."""
     outputs = run_notification_metrics(spark, data_dir, chunks)
@@ -321,17 +342,19 @@ def run_notification_metrics(spark: SparkSession, data_dir: str, chunks: int = 4
     inp = Inputs(spark, data_dir)
     run = StreamRun(run_folder(spark, "notification-metrics"))
     path = _land_recharge(spark, data_dir, run, chunks)
-    provinces = inp.provinces
     hashes = KeyValueHashes(run.sink("hashes"))
+    typed = stream_notifications(recharge_stream(spark, path), inp.provinces)
+    typed_path = land_typed(typed, run, "typed_notifications")
+    rejects, _ = start_rejects_and_ledger(recharge_stream(spark, path), run)
+    await_all(run)  # with a live trigger the metric queries below run alongside instead
 
     def notes():
-        return stream_notifications(recharge_stream(spark, path), provinces)
+        return typed_stream(spark, typed_path, typed.schema)
 
     start_hash(rc.overview(notes()), run, "overview", _hash_fields(OVERVIEW_HASH, overview_fields()), hashes)
     fail = start_keyed(rc.failures_by_province_hour_of(notes()), run, "failures", ["province", "hour"])
     rate = start_keyed(rc.success_rate_by_province_of(notes()), run, "success_rate", ["province"])
     hourly = start_keyed(rc.amount_by_hour_of(notes()), run, "hourly_amount", ["hour"])
-    rejects, _ = start_rejects_and_ledger(recharge_stream(spark, path), run)
     await_all(run)
     return {"overview": hashes.read(spark), "failures_by_province_hour": fail.read(spark),
             "success_rate_by_province": rate.read(spark), "amount_by_hour": hourly.read(spark),
@@ -347,15 +370,17 @@ def run_request_metrics(spark: SparkSession, data_dir: str, chunks: int = 4) ->
     inp = Inputs(spark, data_dir)
     run = StreamRun(run_folder(spark, "request-metrics"))
     path = _land_recharge(spark, data_dir, run, chunks)
-    provinces = inp.provinces
+    typed = stream_requests(recharge_stream(spark, path), inp.provinces)
+    typed_path = land_typed(typed, run, "typed_requests")
+    start_rejects_and_ledger(recharge_stream(spark, path), run)
+    await_all(run)
 
     def reqs():
-        return stream_requests(recharge_stream(spark, path), provinces)
+        return typed_stream(spark, typed_path, typed.schema)
 
     rate = start_keyed(rc.request_failure_rate_of(reqs()), run, "failure_rate", ["province"])
     minute = start_keyed(rc.requests_by_province_minute_of(reqs()), run, "province_minute",
                          ["province", "minute"])
-    start_rejects_and_ledger(recharge_stream(spark, path), run)
     await_all(run)
     return {"request_failure_rate_by_province": rate.read(spark),
             "requests_by_province_minute": minute.read(spark)}
@@ -368,7 +393,7 @@ def resume_after_stop(spark: SparkSession, data_dir: str,
     The first run sees only messages that had arrived before ``stop_at``; the
     rest land afterwards and the second run resumes from the same checkpoint.
     """
-    msgs = Inputs(spark, data_dir).recharge_msgs
+    msgs = Inputs(spark, data_dir).table(landed.RECHARGE_TABLE)
     run = StreamRun(run_folder(spark, "resume"))
     path = os.path.join(run.root, "landing")
     cut = F.to_timestamp(F.lit(stop_at))
@@ -385,7 +410,7 @@ def file_landing_ingest(spark: SparkSession, data_dir: str, files_per_batch: int
     inp = Inputs(spark, data_dir)
     run = StreamRun(run_folder(spark, "file-ingest"))
     path = os.path.join(run.root, "landing")
-    files = inp.recharge_files
+    files = inp.table(landed.RECHARGE_FILES_TABLE)
     # Each landed file holds whole log files (all lines of a file together).
     bucket = F.pmod(F.xxhash64("file_name"), F.lit(chunks))
     for i in range(chunks):
