@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ENVELOPE_SCHEMA = T.StructType([
@@ -77,6 +78,31 @@ def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topics: str,
     return reader.load()
 
 
+def log_lines_from_text(spark: SparkSession, path: str, streaming: bool = False,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read JSON-lines log files as ``(file_name, line_no, line)``.
+
+    Each file (a daily log of one gateway) is read as its exact bytes and split
+    into numbered lines, so line numbers come from the file itself and a
+    leading byte-order mark or a carriage return before ``\n`` stays in the
+    line, as the decoders expect.  With ``streaming`` files are taken as they land.
+    """
+    reader = spark.readStream if streaming else spark.read
+    reader = reader.format("binaryFile")
+    if streaming:
+        reader = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    whole = reader.load(path).select(F.col("path").alias("file_name"),
+                                     F.split(F.make_valid_utf8(F.col("content").cast("string")), "\n", -1)
+                                     .alias("parts"))
+    lines = whole.select("file_name", F.size("parts").alias("n"),
+                         F.posexplode("parts").alias("pos", "line"))
+    # A file ending in a newline has an empty piece after it, which is not a line.
+    lines = lines.where(~((F.col("pos") == F.col("n") - 1) & (F.col("line") == "")))
+    return lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+
+
 def rate_cap_per_trigger(records_per_second_per_partition: int, trigger_seconds: int,
                          partitions: int) -> int:
     """Total ``maxOffsetsPerTrigger`` equal to a per-partition rate over one trigger.

@@ -3,6 +3,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,3 +39,22 @@ def ledger_fields(next_offsets: DataFrame, group_id: str) -> DataFrame:
         F.lit(group_id).alias("group_id"),
         F.concat_ws("-", "topic", F.col("partition").cast("string")).alias("field"),
         "topic", "partition", "next_offset")
+
+
+def kafka_start_options(saved: DataFrame, group_id: str, max_entries: int = 100_000) -> tuple[str, str]:
+    """``(assign, startingOffsets)`` JSON for a Kafka reader resuming a group's saved positions.
+
+    Only listed partitions are read, each from its saved offset.  The ledger
+    of one group has one entry per partition, a bounded handful of rows, which
+    are read with a cap before building the options.
+    """
+    rows = (saved.where(F.col("group_id") == group_id).select("topic", "partition", "next_offset")
+            .limit(max_entries + 1).collect())
+    if len(rows) > max_entries:
+        raise ValueError("ledger of the group is larger than a read-position list can be")
+    assign: dict[str, list[int]] = {}
+    offsets: dict[str, dict[str, int]] = {}
+    for r in rows:
+        assign.setdefault(r["topic"], []).append(int(r["partition"]))
+        offsets.setdefault(r["topic"], {})[str(int(r["partition"]))] = int(r["next_offset"])
+    return json.dumps(assign, sort_keys=True), json.dumps(offsets, sort_keys=True)

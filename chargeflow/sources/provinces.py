@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The list holds a few dozen provinces; anything far larger is not a lookup
@@ -10,6 +10,14 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 100_000
 
 
+def province_lines_from_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read a ``code name`` text file as numbered ``(line_no, line)`` rows."""
+    whole = spark.read.format("binaryFile").load(path)
+    text = F.make_valid_utf8(F.col("content").cast("string"))
+    lines = whole.select(F.posexplode(F.split(text, "\n", -1)).alias("pos", "line"))
+    return lines.select((F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+
+
 def province_dimension(lines: DataFrame) -> DataFrame:
     """One row per province code with its current name.
 

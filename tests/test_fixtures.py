@@ -169,3 +169,21 @@ def test_strict_modes_fail(spark, tmp_path):
     # Without strict mode the unknown code is labelled.
     labels = {r["province"] for r in recharge.province_enrichment(spark, folder).collect()}
     assert labels == {"North", "UNKNOWN"}
+
+
+def test_text_readers_and_kafka_offsets(spark, tmp_path):
+    from chargeflow.sources.landed import log_lines_from_text
+    from chargeflow.sources.ledger import kafka_start_options, load_saved_offsets
+    from chargeflow.sources.provinces import province_dimension, province_lines_from_text
+    (tmp_path / "logs").mkdir()
+    # Made-up log and province files for the test.
+    (tmp_path / "logs" / "day1.log").write_bytes('﻿{"a":1}\r\n\n{"b":2}\n'.encode("utf-8"))
+    (tmp_path / "prov.txt").write_text("100 Old\n200 South\n100 North\n")
+    lines = sorted((r["line_no"], r["line"]) for r in log_lines_from_text(spark, str(tmp_path / "logs")).collect())
+    assert lines == [(1, '﻿{"a":1}\r'), (2, ""), (3, '{"b":2}')]
+    dim = province_dimension(province_lines_from_text(spark, str(tmp_path / "prov.txt")))
+    assert sorted(map(tuple, dim.collect())) == [("100", "North"), ("200", "South")]
+    ledger = spark.createDataFrame([("g", "recharge-log-0", "5"), ("g", "recharge-log-3", "9"),
+                                    ("h", "pay_json-1", "2")], "group_id string, field string, value string")
+    assign, starts = kafka_start_options(load_saved_offsets(ledger), "g")
+    assert assign == '{"recharge-log": [0, 3]}' and starts == '{"recharge-log": {"0": 5, "3": 9}}'
