@@ -159,13 +159,22 @@ def _land_recharge(spark: SparkSession, data_dir: str, run: StreamRun, chunks: i
                           os.path.join(run.root, "landing"), chunks=chunks)
 
 
-def stream_notifications(raw: DataFrame, provinces: DataFrame | None = None) -> DataFrame:
-    rows = ev.distinct_messages(ev.valid_notifications(ev.recharge_events(ev.decode_recharge(raw))))
+def stream_notifications(raw: DataFrame, provinces: DataFrame | None = None,
+                         dedup: bool = True) -> DataFrame:
+    """Valid notifications of a message stream, optionally province-labelled.
+
+    ``dedup`` removes landed copies of a message (state keeps seen keys); a
+    Kafka source yields each offset once per checkpoint and can skip it.
+    """
+    rows = ev.valid_notifications(ev.recharge_events(ev.decode_recharge(raw)))
+    rows = ev.distinct_messages(rows) if dedup else rows
     return attach_province(rows, provinces) if provinces is not None else rows
 
 
-def stream_requests(raw: DataFrame, provinces: DataFrame) -> DataFrame:
-    rows = ev.distinct_messages(ev.valid_requests(ev.recharge_events(ev.decode_recharge(raw))))
+def stream_requests(raw: DataFrame, provinces: DataFrame, dedup: bool = True) -> DataFrame:
+    """Valid, province-labelled requests of a message stream (see :func:`stream_notifications`)."""
+    rows = ev.valid_requests(ev.recharge_events(ev.decode_recharge(raw)))
+    rows = ev.distinct_messages(rows) if dedup else rows
     return attach_province(rows, provinces)
 
 

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from chargeflow.functions.values import money_text
 from chargeflow.operators import events as ev
 from chargeflow.operators.enrich import attach_province
-from chargeflow.plans import payments as pay
-from chargeflow.plans import recharge as rc
 from chargeflow.plans.inputs import Inputs
 from chargeflow.plans.operations import _global_rank
 from chargeflow.session import run_folder
@@ -54,17 +52,38 @@ def upsert_sink_replay(spark: SparkSession, data_dir: str, batch_size: int = 100
 def kv_hash_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contents of the counter hashes: overview, running totals, day and month-phone totals.
 
-    The hash rows are written to the key-value sink twice under the same
-    batch number, showing that a repeated write leaves every field unchanged.
+    The overview and the running totals share one decode and one
+    deduplicating shuffle of notifications; the day and month-phone totals
+    share one (day, month, phone) aggregate.  The hash rows are written to the
+    key-value sink twice under the same batch number, showing that a repeated
+    write leaves every field unchanged.
     """
     inp = Inputs(spark, data_dir)
-    overview = rc.overview(inp.notifications(with_province=False))
-    totals = rc.totals_of(ev.distinct_messages(rc.running_totals_input(inp.recharge_events())))
-    payments = inp.payments()
-    day = pay.payments_by_day_of(payments).select(
+    valid = F.col("reason").isNull()
+    notes = inp.recharge_events().where(
+        F.col("parse_ok") & (F.col("kind") == "notification") & F.col("amount").isNotNull())
+    notes = ev.with_duration(notes.select(*ev.notification_columns(["topic", "partition", "offset"]),
+                                          valid.alias("valid")))
+    notes = ev.distinct_messages(notes.select("topic", "partition", "offset", "amount", "success",
+                                              "duration_ms", "valid"))
+    both = notes.agg(
+        F.count_if("valid").alias("ov_count"),
+        F.coalesce(F.sum(F.when(F.col("valid"), F.col("amount"))), F.lit(0)).alias("ov_amount"),
+        F.count_if(F.col("valid") & F.col("success")).alias("ov_success"),
+        (F.coalesce(F.sum(F.when(F.col("valid"), F.col("duration_ms"))), F.lit(0)) / F.lit(1000.0))
+        .alias("ov_time"),
+        F.count(F.lit(1)).alias("rt_count"), F.coalesce(F.sum("amount"), F.lit(0)).alias("rt_amount"),
+        F.count_if("success").alias("rt_success"))
+    overview = both.select(F.col("ov_count").alias("order_count"), F.col("ov_amount").alias("total_amount"),
+                           F.col("ov_success").alias("success_count"),
+                           F.col("ov_time").alias("total_duration_s"))
+    totals = both.select(F.col("rt_count").alias("order_count"), F.col("rt_amount").alias("total_amount"),
+                         F.col("rt_success").alias("success_count"))
+    fine = inp.payments().groupBy("day", "month", "phone").agg(F.sum("amount").alias("amt"))
+    day = fine.groupBy("day").agg(F.sum("amt").alias("amt")).select(
         F.lit(jobs.DAY_TOTALS_HASH).alias("hash"), F.col("day").alias("field"),
-        money_text(F.col("total_amount")).alias("value"))
-    mp = pay.payments_by_month_phone_of(payments)
+        money_text(F.col("amt")).alias("value"))
+    mp = fine.groupBy("month", "phone").agg(F.sum("amt").alias("total_amount"))
     mp = mp.select(F.lit(jobs.MONTH_PHONE_HASH).alias("hash"), jobs._month_phone_field(mp).alias("field"),
                    money_text(F.col("total_amount")).alias("value"))
     rows = (jobs._hash_fields(jobs.OVERVIEW_HASH, jobs.overview_fields())(overview)
