@@ -12,6 +12,7 @@ from chargeflow.functions.text import strip_trailing_cr
 from chargeflow.operators import events as ev
 from chargeflow.operators.enrich import lookup_table
 from chargeflow.plans.inputs import Inputs
+from chargeflow.session import run_folder
 from chargeflow.sources.ledger import ledger_fields
 from chargeflow.sources.ledger import load_saved_offsets as _load_saved_offsets
 
@@ -142,13 +143,16 @@ def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landed_message_dedup(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Both topics with each message exactly once; written partitioned by topic when a path is given."""
-    out = ev.distinct_messages(_both_topics(Inputs(spark, data_dir))).select(
+    """Both topics with each message exactly once, written as a table partitioned by topic.
+
+    Without ``output_path`` the table goes to a new folder under the shared
+    checkpoint root.  The returned frame reads the written table back.
+    """
+    out = ev.distinct_messages(_both_topics(Inputs(spark, data_dir)))
+    path = output_path or run_folder(spark, "landed-dedup")
+    out.write.mode("overwrite").partitionBy("topic").parquet(path)
+    return spark.read.schema(out.schema).parquet(path).select(
         "topic", "partition", "offset", "key", "value", "timestamp", "timestampType")
-    if output_path:
-        out.write.mode("overwrite").partitionBy("topic").parquet(output_path)
-        return spark.read.parquet(output_path).select(out.columns)
-    return out
 
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,3 +58,15 @@ def kafka_start_options(saved: DataFrame, group_id: str, max_entries: int = 100_
         assign.setdefault(r["topic"], []).append(int(r["partition"]))
         offsets.setdefault(r["topic"], {})[str(int(r["partition"]))] = int(r["next_offset"])
     return json.dumps(assign, sort_keys=True), json.dumps(offsets, sort_keys=True)
+
+
+def merge_ledger(ledger: DataFrame, updates: DataFrame) -> DataFrame:
+    """The ledger after saving ``updates`` (group_id, field, next_offset).
+
+    Fields named in the updates take the new offset as decimal text; every
+    other entry, other groups' included, is kept unchanged.
+    """
+    new = updates.select("group_id", "field", F.col("next_offset").cast("string").alias("value"))
+    kept = ledger.select("group_id", "field", "value").join(
+        new.select("group_id", "field"), ["group_id", "field"], "left_anti")
+    return kept.unionByName(new)

@@ -187,3 +187,18 @@ def test_text_readers_and_kafka_offsets(spark, tmp_path):
                                     ("h", "pay_json-1", "2")], "group_id string, field string, value string")
     assign, starts = kafka_start_options(load_saved_offsets(ledger), "g")
     assert assign == '{"recharge-log": [0, 3]}' and starts == '{"recharge-log": {"0": 5, "3": 9}}'
+
+
+def test_ledger_merge_keeps_other_entries(spark, data_root):
+    from chargeflow.sources.ledger import merge_ledger
+    data_dir = f"{data_root}/sf0.001"
+    ledger = spark.read.parquet(f"{data_dir}/offset_ledger.parquet")
+    updates = operations.consumption_ledger_update(spark, data_dir)
+    merged = {(r["group_id"], r["field"]): r["value"] for r in merge_ledger(ledger, updates).collect()}
+    for r in updates.collect():
+        assert merged[(r["group_id"], r["field"])] == str(r["next_offset"])
+    touched = {(r["group_id"], r["field"]) for r in updates.collect()}
+    for r in ledger.collect():
+        if (r["group_id"], r["field"]) not in touched:
+            assert merged[(r["group_id"], r["field"])] == r["value"]
+    assert len(merged) == len(touched | {(r["group_id"], r["field"]) for r in ledger.collect()})
