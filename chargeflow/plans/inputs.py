@@ -15,6 +15,19 @@ from chargeflow.sources import landed
 from chargeflow.sources.provinces import province_dimension
 
 
+_LOOKUPS: dict[tuple, DataFrame] = {}
+
+
+def _file_version(spark: SparkSession, path: str) -> tuple:
+    """Qualified location, modification time and total size of a file or folder."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(p)
+    return (str(fs.makeQualified(p).toString()), int(status.getModificationTime()),
+            int(fs.getContentSummary(p).getLength()))
+
+
 class Inputs:
     """Lazily built DataFrames over the landed tables in ``data_dir``.
 
@@ -61,8 +74,17 @@ class Inputs:
 
     @cached_property
     def provinces(self) -> DataFrame:
-        """Province dimension, materialised locally when small enough to broadcast."""
-        return lookup_table(province_dimension(self.province_lines))
+        """Province dimension, materialised locally when small enough to broadcast.
+
+        The small table is kept for the session, keyed by the list's location,
+        modification time and size, so later reports skip re-reading it and a
+        changed list is read again.
+        """
+        path = landed.table_path(self.data_dir, landed.PROVINCE_LINES_TABLE)
+        key = (self.spark.sparkContext.applicationId, *_file_version(self.spark, path))
+        if key not in _LOOKUPS:
+            _LOOKUPS[key] = lookup_table(province_dimension(self.province_lines))
+        return _LOOKUPS[key]
 
     def recharge_events(self) -> DataFrame:
         """Every recharge message decoded and checked (copies not removed)."""
