@@ -1,5 +1,5 @@
 -- Decoded, validated recharge and payment events over the landed tables, as DuckDB CTEs.
--- Every reference query starts from these definitions; each message (topic, partition, offset) once.
+-- Every statement of expected results starts from these definitions; each message (topic, partition, offset) once.
 r_raw AS (
   SELECT DISTINCT topic, "partition", "offset", timezone('UTC', "timestamp") AS ts, value FROM recharge_msgs),
 r_txt AS (

@@ -38,6 +38,8 @@ class Inputs:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        # Compact start times and message timestamps are UTC; day and hour buckets need a UTC session.
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
     def table(self, name: str) -> DataFrame:
         return landed.read_table(self.spark, self.data_dir, name)

@@ -73,11 +73,11 @@ def diff(spark_rows, duck_rows, limit: int = 5) -> list[str]:
         problems.append(f"columns differ: {sc} vs {dc}")
         return problems
     if len(s) != len(d):
-        problems.append(f"row counts differ: spark {len(s)} vs reference {len(d)}")
+        problems.append(f"row counts differ: spark {len(s)} vs expected {len(d)}")
     s_sorted, d_sorted = sorted(s, key=_key), sorted(d, key=_key)
     for a, b in zip(s_sorted, d_sorted):
         if not all(_close(x, y) for x, y in zip(a, b)):
-            problems.append(f"spark {a} != reference {b}")
+            problems.append(f"spark {a} != expected {b}")
             if len(problems) >= limit:
                 break
     return problems
