@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chargeflow.operators.enrich import attach_province, lookup_table
 from chargeflow.operators.events import (
@@ -17,6 +19,16 @@ from chargeflow.sources.provinces import province_dimension
 
 _LOOKUPS: dict[tuple, DataFrame] = {}
 
+# Columns of the typed views, the same whether decoded here or read from typed tables.
+_IDS = ["topic", "partition", "offset", "timestamp"]
+NOTIFICATION_COLUMNS = _IDS + ["amount", "result_code", "success", "start_ts", "end_ts", "request_id",
+                                "hour", "province_code", "duration_ms"]
+REQUEST_COLUMNS = _IDS + ["amount", "result_code", "success", "request_id", "minute", "hour",
+                          "province_code"]
+RECHARGE_COLUMNS = _IDS + ["kind", "amount", "result_code", "success", "start_ts", "end_ts",
+                           "request_id", "hour", "minute", "province_code", "duration_ms"]
+PAYMENT_COLUMNS = _IDS + ["openid", "phone", "amount", "day", "month", "date_text", "lat", "log"]
+
 
 def _file_version(spark: SparkSession, path: str) -> tuple:
     """Qualified location, modification time and total size of a file or folder."""
@@ -28,6 +40,15 @@ def _file_version(spark: SparkSession, path: str) -> tuple:
             int(fs.getContentSummary(p).getLength()))
 
 
+def _typed_dir_for(spark: SparkSession, data_dir: str) -> str | None:
+    """The session's typed-table folder, if it was landed from ``data_dir``."""
+    typed = spark.conf.get("spark.chargeflow.typedDir", None)
+    if not typed:
+        return None
+    marker = spark.read.json(os.path.join(typed, "_source")).first()
+    return typed if marker is not None and marker["source"] == data_dir else None
+
+
 class Inputs:
     """Lazily built DataFrames over the landed tables in ``data_dir``.
 
@@ -35,9 +56,10 @@ class Inputs:
     whose size is checked once so it can be broadcast.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, typed_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.typed_dir = typed_dir or _typed_dir_for(spark, data_dir)
         # Compact start times and message timestamps are UTC; day and hour buckets need a UTC session.
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
@@ -92,18 +114,34 @@ class Inputs:
         """Every recharge message decoded and checked (copies not removed)."""
         return recharge_events(decode_recharge(self.recharge_msgs))
 
+    def _typed(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(os.path.join(self.typed_dir, name))
+
+    def _typed_recharges(self, kind: str | None, columns: list[str], with_province: bool) -> DataFrame:
+        rows = self._typed("recharges")
+        if kind:
+            rows = rows.where(F.col("kind") == kind)  # partition pruning
+        cols = columns + (["province"] if with_province else [])
+        return rows.select(*cols)
+
     def notifications(self, with_province: bool = True, strict: bool = False) -> DataFrame:
         """Valid notifications, one row per message, optionally with province."""
+        if self.typed_dir and not strict:
+            return self._typed_recharges("notification", NOTIFICATION_COLUMNS, with_province)
         rows = distinct_messages(valid_notifications(self.recharge_events()))
         return attach_province(rows, self.provinces, strict=strict) if with_province else rows
 
     def requests(self, with_province: bool = True, strict: bool = False) -> DataFrame:
         """Valid requests, one row per message, optionally with province."""
+        if self.typed_dir and not strict:
+            return self._typed_recharges("request", REQUEST_COLUMNS, with_province)
         rows = distinct_messages(valid_requests(self.recharge_events()))
         return attach_province(rows, self.provinces, strict=strict) if with_province else rows
 
     def recharges(self, with_province: bool = True) -> DataFrame:
         """Valid notifications and requests together (column ``kind``), one row per message."""
+        if self.typed_dir:
+            return self._typed_recharges(None, RECHARGE_COLUMNS, with_province)
         rows = distinct_messages(valid_recharges(self.recharge_events()))
         return attach_province(rows, self.provinces) if with_province else rows
 
@@ -112,6 +150,8 @@ class Inputs:
 
     def payments(self) -> DataFrame:
         """Valid payments, one row per message."""
+        if self.typed_dir:
+            return self._typed("payments").select(*PAYMENT_COLUMNS)
         return distinct_messages(valid_payments(self.payment_events()))
 
     def log_events(self) -> DataFrame:
