@@ -40,3 +40,36 @@ def running_sum(df: DataFrame, order_col: str, value_cols: list[str], block: Col
     joined = inner.join(before, "_block")
     return joined.select(*df.columns, *[(F.col(f"_before_{c}") + F.col(f"_in_{c}"))
                                         .alias(f"{out_prefix}{c}") for c in value_cols])
+
+
+def values_at_positions(values: DataFrame, group: list[str], value: str,
+                        positions: dict[str, tuple[int, int]], block_width: int) -> DataFrame:
+    """The value at 1-based position ``ceil(num / den * n)`` of each group's ascending values.
+
+    ``positions`` maps an output name to ``(num, den)``.  The values are first
+    counted per (group, value), then per block of ``block_width`` consecutive
+    values; a running sum over a group's blocks finds the block holding each
+    position, and only that block's distinct values are ranked.  No task
+    holds a whole group, however many rows it has.  Returns one row per
+    group with ``n`` and one column per position.
+    """
+    counts = values.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
+    counts = counts.withColumn("_blk", F.floor(F.col(value) / F.lit(block_width)))
+    blocks = counts.groupBy(*group, "_blk").agg(F.sum("_c").alias("_bc"))
+    w = Window.partitionBy(*group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, 0)
+    blocks = blocks.select(*group, "_blk", "_bc", F.sum("_bc").over(w).alias("_end"),
+                           F.sum("_bc").over(Window.partitionBy(*group)).alias("n"))
+    targets = None
+    for name, (num, den) in positions.items():
+        pos = F.floor((F.col("n") * num + (den - 1)) / den)  # ceil(num * n / den), exact in integers
+        t = blocks.select(*group, "_blk", "n", F.lit(name).alias("_q"), pos.alias("_pos"),
+                          (F.col("_end") - F.col("_bc")).alias("_start"))
+        t = t.where((F.col("_start") < F.col("_pos")) & (F.col("_pos") <= F.col("_start") + F.col("_bc")))
+        targets = t if targets is None else targets.unionByName(t)
+    inside = counts.join(targets, [*group, "_blk"])
+    wi = Window.partitionBy(*group, "_q").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    inside = inside.withColumn("_cum", F.col("_start") + F.sum("_c").over(wi))
+    hit = inside.where((F.col("_cum") >= F.col("_pos")) & (F.col("_cum") - F.col("_c") < F.col("_pos")))
+    return hit.groupBy(*group).agg(
+        F.first("n").alias("n"),
+        *[F.max(F.when(F.col("_q") == name, F.col(value))).alias(name) for name in positions])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from chargeflow.functions.values import is_success
 from chargeflow.operators import events as ev
 from chargeflow.operators.enrich import attach_province
-from chargeflow.plans.common import money, ratio, running_sum
+from chargeflow.plans.common import money, ratio, running_sum, values_at_positions
 from chargeflow.plans.inputs import Inputs
 from chargeflow.sources.provinces import province_dimension as _province_dimension
 
@@ -330,33 +330,14 @@ def duration_stats_by_province_hour(spark: SparkSession, data_dir: str) -> DataF
 def duration_median_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median and 95th percentile (value at position ceil(q n)) per province.
 
-    Values are first collapsed to (province, value, count), so a window only
-    sees distinct values of a province, never all its rows.
+    Positions are found block by block (one-second blocks of durations), so a
+    province holding a large share of notifications is never ranked in one task.
     """
     n = Inputs(spark, data_dir).notifications().where(F.col("duration_ms").isNotNull())
-    counts = n.groupBy("province", "duration_ms").agg(F.count(F.lit(1)).alias("c"))
-    w = F.sum("c").over(_province_value_window())
-    tot = F.sum("c").over(_province_window())
-    cum = counts.select("province", "duration_ms", "c", w.alias("cum"), tot.alias("n"))
-    med_pos = F.ceil(F.col("n") * F.lit(0.5))
-    p95_pos = F.expr("ceil(n * 95 / 100)")
-    hit_med = (F.col("cum") >= med_pos) & (F.col("cum") - F.col("c") < med_pos)
-    hit_p95 = (F.col("cum") >= p95_pos) & (F.col("cum") - F.col("c") < p95_pos)
-    return cum.groupBy("province").agg(
-        F.first("n").alias("timed_count"),
-        F.max(F.when(hit_med, F.col("duration_ms"))).alias("median_ms"),
-        F.max(F.when(hit_p95, F.col("duration_ms"))).alias("p95_ms"))
-
-
-def _province_value_window():
-    from pyspark.sql import Window
-    return (Window.partitionBy("province").orderBy("duration_ms")
-            .rowsBetween(Window.unboundedPreceding, 0))
-
-
-def _province_window():
-    from pyspark.sql import Window
-    return Window.partitionBy("province")
+    q = values_at_positions(n, ["province"], "duration_ms",
+                            {"median_ms": (1, 2), "p95_ms": (19, 20)}, block_width=1000)
+    return q.select("province", F.col("n").cast("bigint").alias("timed_count"),
+                    F.col("median_ms").cast("bigint"), F.col("p95_ms").cast("bigint"))
 
 
 def success_rate_by_amount(spark: SparkSession, data_dir: str) -> DataFrame:
