@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import warnings
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +52,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     existing = sc.getCheckpointDir()
     if existing:
         return existing
+    warnings.warn("spark.checkpoint.dir is not set; using a private local folder, which only a "
+                  "single-machine run can rely on", stacklevel=2)
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="chargeflow-"))
     return sc.getCheckpointDir()
 
