@@ -5,10 +5,13 @@ Each job reads a topic as a stream of landed envelope files (or Kafka, see
 with the same transforms as the batch reports, and keeps results in
 replay-safe sinks:
 
-* metrics are streaming aggregations in ``update`` mode; every micro-batch
-  writes the absolute totals of the keys it changed (:class:`KeyedTable`);
-* rejects and the consumption ledger are written by a second query on the
-  raw stream, so each output has its own checkpoint;
+* one query decodes, checks, deduplicates and labels every message once and
+  lands typed event rows in an exactly-once file sink;
+* metrics are streaming aggregations over the typed events in ``update``
+  mode; every micro-batch writes the absolute totals of the keys it changed
+  (:class:`KeyedTable`);
+* rejects and the consumption ledger are written by another query on the
+  typed events; every output has its own checkpoint;
 * ``trigger(availableNow=True)`` drains a backlog and stops, which is how a
   backfill or a test runs; a live deployment uses ``processingTime``.
 
@@ -27,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chargeflow.functions.text import utf8_text
-from chargeflow.functions.values import money_text
+from chargeflow.functions.values import compact_ts, first_chars, is_success, money_text
 from chargeflow.operators import events as ev
 from chargeflow.operators.enrich import attach_province
 from chargeflow.plans import payments as pay
@@ -107,10 +110,9 @@ def await_all(run: StreamRun) -> None:
 
 # ----------------------------------------------------------- shared outputs
 
-def start_rejects_and_ledger(raw: DataFrame, run: StreamRun, group_id: str = "group01",
-                             decoder=ev.decode_recharge, checker=ev.recharge_events,
-                             rejecter=ev.recharge_rejects, available_now: bool = True):
-    """Second query on the raw stream: rejects with reasons, then the next offsets.
+def start_rejects_and_ledger(events: DataFrame, run: StreamRun, group_id: str = "group01",
+                             available_now: bool = True):
+    """Query on the typed event stream: rejects with reasons, then the next offsets.
 
     Within each batch the rejects are written first and the ledger after, so a
     saved position never runs ahead of stored results of that batch.
@@ -119,12 +121,11 @@ def start_rejects_and_ledger(raw: DataFrame, run: StreamRun, group_id: str = "gr
     ledger = KeyedTable(run.sink("ledger"), ["group_id", "field"], LEDGER_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        events = checker(decoder(batch))
-        rejects.append(ev.distinct_messages(rejecter(events)).select(*REJECT_SCHEMA.fieldNames()), batch_id)
+        rejects.append(batch.where(F.col("reason").isNotNull()).select(*REJECT_SCHEMA.fieldNames()), batch_id)
         nxt = batch.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
         ledger.upsert(ledger_fields(nxt, group_id), batch_id)
 
-    start_batches(raw, run, "rejects_ledger", handle, available_now=available_now)
+    start_batches(events, run, "rejects_ledger", handle, available_now=available_now)
     return rejects, ledger
 
 
@@ -159,23 +160,47 @@ def _land_recharge(spark: SparkSession, data_dir: str, run: StreamRun, chunks: i
                           os.path.join(run.root, "landing"), chunks=chunks)
 
 
-def stream_notifications(raw: DataFrame, provinces: DataFrame | None = None,
-                         dedup: bool = True) -> DataFrame:
-    """Valid notifications of a message stream, optionally province-labelled.
+def recharge_event_rows(raw: DataFrame, provinces: DataFrame | None = None,
+                        dedup: bool = True) -> DataFrame:
+    """Every recharge message decoded and checked once: kind, reject reason, typed columns.
 
-    ``dedup`` removes landed copies of a message (state keeps seen keys); a
-    Kafka source yields each offset once per checkpoint and can skip it.
+    Notification times are filled for notifications only; ``raw`` keeps the
+    decoded payload of rejected messages.  ``dedup`` removes landed copies of a
+    message (state keeps seen keys); a Kafka source yields each offset once
+    per checkpoint and can skip it.  With ``provinces`` the rows are labelled.
     """
-    rows = ev.valid_notifications(ev.recharge_events(ev.decode_recharge(raw)))
+    events = ev.recharge_events(ev.decode_recharge(raw))
+    is_n = F.col("kind") == "notification"
+    rows = ev.with_duration(events.select(
+        "topic", "partition", "offset", "timestamp", "parse_ok", "kind", "reason", "amount",
+        F.col("bussinessRst").alias("result_code"), is_success(F.col("bussinessRst")).alias("success"),
+        F.when(is_n, compact_ts(first_chars(F.col("requestId"), 17))).alias("start_ts"),
+        F.when(is_n, compact_ts(F.col("receiveNotifyTime"))).alias("end_ts"),
+        F.col("requestId").alias("request_id"),
+        first_chars(F.col("requestId"), 10).alias("hour"),
+        first_chars(F.col("requestId"), 12).alias("minute"),
+        F.col("provinceCode").alias("province_code"),
+        F.when(F.col("reason").isNotNull(), F.col("text")).alias("raw")))
     rows = ev.distinct_messages(rows) if dedup else rows
     return attach_province(rows, provinces) if provinces is not None else rows
 
 
-def stream_requests(raw: DataFrame, provinces: DataFrame, dedup: bool = True) -> DataFrame:
-    """Valid, province-labelled requests of a message stream (see :func:`stream_notifications`)."""
-    rows = ev.valid_requests(ev.recharge_events(ev.decode_recharge(raw)))
-    rows = ev.distinct_messages(rows) if dedup else rows
-    return attach_province(rows, provinces)
+def valid_of(events: DataFrame, kind: str) -> DataFrame:
+    """Valid notifications or requests out of the event rows."""
+    return events.where((F.col("kind") == kind) & F.col("reason").isNull())
+
+
+def counted_notifications(events: DataFrame) -> DataFrame:
+    """Notifications the running totals count: exact service name and a decimal amount."""
+    return events.where(F.col("parse_ok") & (F.col("kind") == "notification") & F.col("amount").isNotNull())
+
+
+def land_recharge_events(spark: SparkSession, path: str, run: StreamRun,
+                         provinces: DataFrame | None = None) -> Callable[[], DataFrame]:
+    """Start the query that lands typed recharge events once; returns a maker of streams over them."""
+    rows = recharge_event_rows(recharge_stream(spark, path), provinces)
+    typed_path = land_typed(rows, run, "events")
+    return lambda: typed_stream(spark, typed_path, rows.schema)
 
 
 # --------------------------------------------------------------------- jobs
@@ -189,10 +214,16 @@ def notify_hourly_amount_job(spark: SparkSession, data_dir: str, chunks: int = 4
 
 
 def run_notify_hourly(spark: SparkSession, path: str, run: StreamRun) -> KeyedTable:
-    """Run (or resume) the hourly-amount job over the landed files in ``path``."""
-    raw = recharge_stream(spark, path)
-    table = start_keyed(rc.amount_by_hour_of(stream_notifications(raw)), run, "hourly_amount", ["hour"])
-    start_rejects_and_ledger(recharge_stream(spark, path), run)
+    """Run (or resume) the hourly-amount job over the landed files in ``path``.
+
+    One query lands typed events; the hourly totals and the rejects/ledger
+    queries stream from them, so each payload is parsed once.
+    """
+    events = land_recharge_events(spark, path, run)
+    await_all(run)  # with a live trigger the queries below run alongside instead
+    table = start_keyed(rc.amount_by_hour_of(valid_of(events(), "notification")), run, "hourly_amount",
+                        ["hour"])
+    start_rejects_and_ledger(events(), run)
     await_all(run)
     return table
 
@@ -202,10 +233,11 @@ def request_minute_totals_job(spark: SparkSession, data_dir: str, chunks: int =
     inp = Inputs(spark, data_dir)
     run = StreamRun(run_folder(spark, "request-minute"))
     path = _land_recharge(spark, data_dir, run, chunks)
-    provinces = inp.provinces  # loaded once, shared by every micro-batch
-    agg = rc.requests_by_province_minute_of(stream_requests(recharge_stream(spark, path), provinces))
-    table = start_keyed(agg, run, "province_minute", ["province", "minute"])
-    start_rejects_and_ledger(recharge_stream(spark, path), run)
+    events = land_recharge_events(spark, path, run, inp.provinces)  # province list loaded once
+    await_all(run)
+    table = start_keyed(rc.requests_by_province_minute_of(valid_of(events(), "request")), run,
+                        "province_minute", ["province", "minute"])
+    start_rejects_and_ledger(events(), run)
     await_all(run)
     return table.read(spark)
 
@@ -246,10 +278,10 @@ def recharge_running_totals_job(spark: SparkSession, data_dir: str, chunks: int
     """Count, amount and successes of notifications over the whole topic, as one record."""
     run = StreamRun(run_folder(spark, "running-totals"))
     path = _land_recharge(spark, data_dir, run, chunks)
+    events = land_recharge_events(spark, path, run)
+    await_all(run)
     hashes = KeyValueHashes(run.sink("hashes"))
-    rows = ev.distinct_messages(rc.running_totals_input(
-        ev.recharge_events(ev.decode_recharge(recharge_stream(spark, path)))))
-    start_hash(rc.totals_of(rows), run, "running_totals",
+    start_hash(rc.totals_of(counted_notifications(events())), run, "running_totals",
                _hash_fields(RUNNING_TOTALS_HASH, running_totals_fields()), hashes)
     await_all(run)
     return running_totals_from_hash(spark, hashes)
@@ -269,28 +301,38 @@ def _month_phone_field(df: DataFrame) -> F.Column:
     return F.concat(F.lit("("), F.col("month"), F.lit(","), F.coalesce(F.col("phone"), F.lit("null")), F.lit(")"))
 
 
+def payment_event_rows(raw: DataFrame, dedup: bool = True) -> DataFrame:
+    """Every payment message decoded and checked once (see :func:`recharge_event_rows`)."""
+    events = ev.payment_events(ev.decode_payment(raw))
+    rows = events.select(
+        "topic", "partition", "offset", "timestamp", "reason", "amount", "openid",
+        F.col("phoneNum").alias("phone"), first_chars(F.col("date"), 10).alias("day"),
+        first_chars(F.col("date"), 7).alias("month"),
+        F.when(F.col("reason").isNotNull(), F.col("text")).alias("raw"))
+    return ev.distinct_messages(rows) if dedup else rows
+
+
 def payment_daily_totals_job(spark: SparkSession, data_dir: str, chunks: int = 4) -> DataFrame:
     """Payment amount per day in a key-value hash, plus a month-and-phone side hash."""
     run = StreamRun(run_folder(spark, "payment-daily"))
     path = land_in_chunks(Inputs(spark, data_dir).table(landed.PAYMENT_TABLE),
                           os.path.join(run.root, "landing"), chunks=chunks)
-    hashes_day = KeyValueHashes(run.sink("hash_day"))
-    hashes_mp = KeyValueHashes(run.sink("hash_month_phone"))
+    rows = payment_event_rows(recharge_stream(spark, path))
+    typed_path = land_typed(rows, run, "events")
+    await_all(run)  # with a live trigger the queries below run alongside instead
 
-    def payments(raw):
-        return ev.distinct_messages(ev.valid_payments(ev.payment_events(ev.decode_payment(raw))))
+    def payments():
+        return typed_stream(spark, typed_path, rows.schema).where(F.col("reason").isNull())
 
-    by_day = pay.payments_by_day_of(payments(recharge_stream(spark, path)))
-    start_hash(by_day, run, "day_totals", lambda df: df.select(
+    hashes_day = KeyValueHashes(run.sink("hash_day"))
+    hashes_mp = KeyValueHashes(run.sink("hash_month_phone"))
+    start_hash(pay.payments_by_day_of(payments()), run, "day_totals", lambda df: df.select(
         F.lit(DAY_TOTALS_HASH).alias("hash"), F.col("day").alias("field"),
         money_text(F.col("total_amount")).alias("value")), hashes_day)
-    by_mp = pay.payments_by_month_phone_of(payments(recharge_stream(spark, path)))
-    start_hash(by_mp, run, "month_phone_totals", lambda df: df.select(
+    start_hash(pay.payments_by_month_phone_of(payments()), run, "month_phone_totals", lambda df: df.select(
         F.lit(MONTH_PHONE_HASH).alias("hash"), _month_phone_field(df).alias("field"),
         money_text(F.col("total_amount")).alias("value")), hashes_mp)
-    start_rejects_and_ledger(recharge_stream(spark, path), run, group_id="paystats",
-                             decoder=ev.decode_payment, checker=ev.payment_events,
-                             rejecter=ev.payment_rejects)
+    start_rejects_and_ledger(typed_stream(spark, typed_path, rows.schema), run, group_id="paystats")
     await_all(run)
     return hashes_day.read(spark).select(F.col("field").alias("day"),
                                          F.col("value").cast("double").alias("total_amount"))
@@ -351,19 +393,18 @@ def run_notification_metrics(spark: SparkSession, data_dir: str, chunks: int = 4
     inp = Inputs(spark, data_dir)
     run = StreamRun(run_folder(spark, "notification-metrics"))
     path = _land_recharge(spark, data_dir, run, chunks)
-    hashes = KeyValueHashes(run.sink("hashes"))
-    typed = stream_notifications(recharge_stream(spark, path), inp.provinces)
-    typed_path = land_typed(typed, run, "typed_notifications")
-    rejects, _ = start_rejects_and_ledger(recharge_stream(spark, path), run)
+    events = land_recharge_events(spark, path, run, inp.provinces)
     await_all(run)  # with a live trigger the metric queries below run alongside instead
+    hashes = KeyValueHashes(run.sink("hashes"))
 
     def notes():
-        return typed_stream(spark, typed_path, typed.schema)
+        return valid_of(events(), "notification")
 
     start_hash(rc.overview(notes()), run, "overview", _hash_fields(OVERVIEW_HASH, overview_fields()), hashes)
     fail = start_keyed(rc.failures_by_province_hour_of(notes()), run, "failures", ["province", "hour"])
     rate = start_keyed(rc.success_rate_by_province_of(notes()), run, "success_rate", ["province"])
     hourly = start_keyed(rc.amount_by_hour_of(notes()), run, "hourly_amount", ["hour"])
+    rejects, _ = start_rejects_and_ledger(events(), run)
     await_all(run)
     return {"overview": hashes.read(spark), "failures_by_province_hour": fail.read(spark),
             "success_rate_by_province": rate.read(spark), "amount_by_hour": hourly.read(spark),
@@ -379,17 +420,16 @@ def run_request_metrics(spark: SparkSession, data_dir: str, chunks: int = 4) ->
     inp = Inputs(spark, data_dir)
     run = StreamRun(run_folder(spark, "request-metrics"))
     path = _land_recharge(spark, data_dir, run, chunks)
-    typed = stream_requests(recharge_stream(spark, path), inp.provinces)
-    typed_path = land_typed(typed, run, "typed_requests")
-    start_rejects_and_ledger(recharge_stream(spark, path), run)
+    events = land_recharge_events(spark, path, run, inp.provinces)
     await_all(run)
 
     def reqs():
-        return typed_stream(spark, typed_path, typed.schema)
+        return valid_of(events(), "request")
 
     rate = start_keyed(rc.request_failure_rate_of(reqs()), run, "failure_rate", ["province"])
     minute = start_keyed(rc.requests_by_province_minute_of(reqs()), run, "province_minute",
                          ["province", "minute"])
+    start_rejects_and_ledger(events(), run)
     await_all(run)
     return {"request_failure_rate_by_province": rate.read(spark),
             "requests_by_province_minute": minute.read(spark)}
@@ -462,7 +502,9 @@ def sliding_failure_rate(spark: SparkSession, data_dir: str, chunks: int = 4) ->
     inp = Inputs(spark, data_dir)
     run = StreamRun(run_folder(spark, "sliding-failure"))
     path = _land_recharge(spark, data_dir, run, chunks)
-    n = stream_notifications(recharge_stream(spark, path), inp.provinces)
+    events = land_recharge_events(spark, path, run, inp.provinces)
+    await_all(run)
+    n = valid_of(events(), "notification")
     table = start_keyed(sliding_failure_rate_of(n), run, "sliding", ["province", "window_start"])
     await_all(run)
     return table.read(spark)

@@ -40,7 +40,9 @@ def test_ledger_of_the_job_matches_consumed_positions(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     run = jobs.StreamRun(run_folder(spark, "test-ledger"))
     path = jobs.land_in_chunks(Inputs(spark, data_dir).recharge_msgs, os.path.join(run.root, "landing"))
-    _, ledger = jobs.start_rejects_and_ledger(jobs.recharge_stream(spark, path), run)
+    events = jobs.land_recharge_events(spark, path, run)
+    jobs.await_all(run)
+    _, ledger = jobs.start_rejects_and_ledger(events(), run)
     jobs.await_all(run)
     got = jobs.read_ledger(spark, ledger).select("group_id", "field", "topic", "partition", "next_offset")
     want = operations.consumption_ledger_update(spark, data_dir)
