@@ -255,7 +255,7 @@ def request_notification_reconciliation(spark: SparkSession, data_dir: str) -> D
     One decode yields both kinds; ids are grouped in one shuffle (no join),
     then counted per day.
     """
-    rows = valid_recharges_of(Inputs(spark, data_dir))
+    rows = _request_ids_by_kind(Inputs(spark, data_dir))
     ids = rows.groupBy("request_id").agg(
         F.bool_or(F.col("kind") == "request").alias("is_req"),
         F.bool_or(F.col("kind") == "notification").alias("is_not"))
@@ -267,9 +267,11 @@ def request_notification_reconciliation(spark: SparkSession, data_dir: str) -> D
                     (F.col("notified_ids") - F.col("matched_ids")).alias("unmatched_notifications"))
 
 
-def valid_recharges_of(inp: Inputs) -> DataFrame:
-    """Request ids and kinds of valid requests and notifications (copies need no removal here,
-    since ids are compared as distinct values)."""
+def _request_ids_by_kind(inp: Inputs) -> DataFrame:
+    """Request id and kind of every valid request and notification.
+
+    Copies need no removal here: ids are compared as distinct values.
+    """
     return ev.valid_recharges(inp.recharge_events(), ids=[]).select("kind", "request_id")
 
 
