@@ -90,6 +90,26 @@ class StreamRun:
         return os.path.join(self.root, "tables", name)
 
 
+def start_query(writer, spark: SparkSession):
+    """Start a streaming query with about one state partition per core.
+
+    Stateful operators keep ``spark.sql.shuffle.partitions`` partitions of
+    state for the life of a checkpoint and adaptive execution does not
+    coalesce them, so a default sized for batch shuffles (200) makes every
+    micro-batch open hundreds of tiny state stores.  The query starts with
+    one partition per core, at most the session's setting; the query keeps
+    its own copy of the setting and the session's value is restored.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    wanted = min(int(previous), max(8, spark.sparkContext.defaultParallelism))
+    spark.conf.set(key, str(wanted))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def start_batches(df: DataFrame, run: StreamRun, name: str,
                   handler: Callable[[DataFrame, int], None], output_mode: str = "append",
                   available_now: bool = True):
@@ -97,7 +117,7 @@ def start_batches(df: DataFrame, run: StreamRun, name: str,
     w = (df.writeStream.outputMode(output_mode).option("checkpointLocation", run.checkpoint(name))
          .foreachBatch(handler).queryName(f"{name}_{os.path.basename(run.root)}".replace("-", "_")))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=f"{TRIGGER_SECONDS} seconds")
-    q = w.start()
+    q = start_query(w, df.sparkSession)
     run.queries.append(q)
     return q
 
@@ -375,7 +395,7 @@ def land_typed(rows: DataFrame, run: StreamRun, name: str, available_now: bool =
     w = (rows.writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", run.checkpoint(name)).option("path", path))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=f"{TRIGGER_SECONDS} seconds")
-    run.queries.append(w.start())
+    run.queries.append(start_query(w, rows.sparkSession))
     return path
 
 

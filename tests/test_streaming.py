@@ -80,3 +80,14 @@ def test_delta_merge_skips_seen_batches_and_matches_bulk(spark, tmp_path):
     want = [("p", "m1", 10, 1), ("p", "m2", 5, 0), ("q", "m1", 7, 1)]
     assert sorted(map(tuple, one.read(spark).collect())) == want
     assert sorted(map(tuple, bulk.read(spark).collect())) == want
+
+
+def test_stream_start_keeps_session_setting(spark, data_root):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        out = jobs.recharge_running_totals_job(spark, f"{data_root}/sf0.001")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+        assert diff(rows_of_spark(out), rows_of_spark(recharge.recharge_totals(spark, f"{data_root}/sf0.001"))) == []
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
