@@ -202,3 +202,9 @@ def test_ledger_merge_keeps_other_entries(spark, data_root):
         if (r["group_id"], r["field"]) not in touched:
             assert merged[(r["group_id"], r["field"])] == r["value"]
     assert len(merged) == len(touched | {(r["group_id"], r["field"]) for r in ledger.collect()})
+
+
+def test_rate_cap_per_trigger():
+    from chargeflow.sources.landed import rate_cap_per_trigger
+    # 100 messages per second per partition over a 3-second trigger on 12 partitions.
+    assert rate_cap_per_trigger(100, 3, 12) == 3600
