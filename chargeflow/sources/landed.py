@@ -78,24 +78,32 @@ def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topics: str,
     return reader.load()
 
 
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
 def log_lines_from_text(spark: SparkSession, path: str, streaming: bool = False,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read JSON-lines log files as ``(file_name, line_no, line)``.
+    """Read JSON-lines log files under ``path`` as ``(file_name, line_no, line)``.
 
     Each file (a daily log of one gateway) is read as its exact bytes and split
     into numbered lines, so line numbers come from the file itself and a
     leading byte-order mark or a carriage return before ``\n`` stays in the
-    line, as the decoders expect.  With ``streaming`` files are taken as they land.
+    line, as the decoders expect.  With ``streaming`` files are taken as they
+    land, at most ``max_files_per_trigger`` per micro-batch.
     """
     reader = spark.readStream if streaming else spark.read
-    reader = reader.format("binaryFile")
+    reader = reader.format("binaryFile").option("recursiveFileLookup", "true")
     if streaming:
-        reader = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
+        reader = reader.schema(BINARY_FILE_SCHEMA)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    whole = reader.load(path).select(F.col("path").alias("file_name"),
-                                     F.split(F.make_valid_utf8(F.col("content").cast("string")), "\n", -1)
-                                     .alias("parts"))
+    return lines_of_files(reader.load(path))
+
+
+def lines_of_files(files: DataFrame) -> DataFrame:
+    """Numbered lines of whole files given as ``(path, content)`` rows."""
+    whole = files.select(F.col("path").alias("file_name"),
+                         F.split(F.make_valid_utf8(F.col("content").cast("string")), "\n", -1).alias("parts"))
     lines = whole.select("file_name", F.size("parts").alias("n"),
                          F.posexplode("parts").alias("pos", "line"))
     # A file ending in a newline has an empty piece after it, which is not a line.
@@ -103,6 +111,22 @@ def log_lines_from_text(spark: SparkSession, path: str, streaming: bool = False,
     return lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
+def write_log_files(lines: DataFrame, path: str) -> str:
+    """Write ``(file_name, line_no, line)`` rows back as text log files under ``path``.
+
+    Each source file becomes one text file in a ``file_name=<escaped name>``
+    folder, lines in ``line_no`` order, each ended by ``\n``.
+    """
+    (lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+     .select("file_name", "line").write.mode("append").partitionBy("file_name").text(path))
+    return path
+
+
+def source_name(landed_path: F.Column) -> F.Column:
+    """The original file name of a log file written by :func:`write_log_files`."""
+    return F.url_decode(F.regexp_extract(landed_path, r"file_name=([^/]*)/[^/]*$", 1))
+
+
 def rate_cap_per_trigger(records_per_second_per_partition: int, trigger_seconds: int,
                          partitions: int) -> int:
     """Total ``maxOffsetsPerTrigger`` equal to a per-partition rate over one trigger.

@@ -473,19 +473,20 @@ def resume_after_stop(spark: SparkSession, data_dir: str,
     return table.read(spark)
 
 
-def file_landing_ingest(spark: SparkSession, data_dir: str, files_per_batch: int = 2,
-                        chunks: int = 6) -> DataFrame:
-    """Typed notification rows from recharge log files as they land, a few files per batch."""
+def file_landing_ingest(spark: SparkSession, data_dir: str, files_per_batch: int = 30) -> DataFrame:
+    """Typed notification rows from recharge log files as they land, a few files per batch.
+
+    The archived lines are first written back as text log files (one per source
+    file) into a landing folder; the stream takes at most ``files_per_batch``
+    new files per micro-batch and reads each file's exact bytes.
+    """
     inp = Inputs(spark, data_dir)
     run = StreamRun(run_folder(spark, "file-ingest"))
     path = os.path.join(run.root, "landing")
     files = inp.table(landed.RECHARGE_FILES_TABLE)
-    # Each landed file holds whole log files (all lines of a file together).
-    bucket = F.pmod(F.xxhash64("file_name"), F.lit(chunks))
-    for i in range(chunks):
-        files.where(bucket == i).coalesce(1).write.mode("append").parquet(path)
-    stream = spark.readStream.schema(landed.LOG_FILE_SCHEMA).option(
-        "maxFilesPerTrigger", files_per_batch).parquet(path)
+    landed.write_log_files(files, path)
+    stream = landed.log_lines_from_text(spark, path, streaming=True, max_files_per_trigger=files_per_batch)
+    stream = stream.withColumn("file_name", landed.source_name(F.col("file_name")))
     provinces = inp.provinces
     out_cols = ["file_name", "line_no", "amount", "result_code", "success", "start_ts", "end_ts",
                 "duration_ms", "hour", "province_code", "province"]
