@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chargeflow.session import checkpoint_root
+
 
 def money(col: Column | str) -> Column:
     """A decimal sum reported as DOUBLE (the cast happens last, after exact summing)."""
@@ -29,7 +31,7 @@ def running_sum(df: DataFrame, order_col: str, value_cols: list[str], block: Col
     are added.  Each window therefore holds one block or the block list, never
     the whole table.
     """
-    with_block = df.withColumn("_block", block)
+    with_block = materialize(df.withColumn("_block", block))
     totals = with_block.groupBy("_block").agg(*[F.sum(c).alias(f"_bt_{c}") for c in value_cols])
     w_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     before = totals.select("_block", *[F.coalesce(F.sum(f"_bt_{c}").over(w_blocks), F.lit(0))
@@ -54,18 +56,20 @@ def values_at_positions(values: DataFrame, group: list[str], value: str,
     group with ``n`` and one column per position.
     """
     counts = values.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
-    counts = counts.withColumn("_blk", F.floor(F.col(value) / F.lit(block_width)))
+    counts = materialize(counts.withColumn("_blk", F.floor(F.col(value) / F.lit(block_width))))
     blocks = counts.groupBy(*group, "_blk").agg(F.sum("_c").alias("_bc"))
     w = Window.partitionBy(*group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, 0)
     blocks = blocks.select(*group, "_blk", "_bc", F.sum("_bc").over(w).alias("_end"),
                            F.sum("_bc").over(Window.partitionBy(*group)).alias("n"))
-    targets = None
-    for name, (num, den) in positions.items():
-        pos = F.floor((F.col("n") * num + (den - 1)) / den)  # ceil(num * n / den), exact in integers
-        t = blocks.select(*group, "_blk", "n", F.lit(name).alias("_q"), pos.alias("_pos"),
-                          (F.col("_end") - F.col("_bc")).alias("_start"))
-        t = t.where((F.col("_start") < F.col("_pos")) & (F.col("_pos") <= F.col("_start") + F.col("_bc")))
-        targets = t if targets is None else targets.unionByName(t)
+    # Each block row carries every target position; only the block holding a position keeps it.
+    wanted = F.array(*[F.struct(F.lit(name).alias("q"),
+                                F.floor((F.col("n") * num + (den - 1)) / den).alias("pos"))  # ceil(num*n/den)
+                       for name, (num, den) in positions.items()])
+    targets = blocks.select(*group, "_blk", "n", (F.col("_end") - F.col("_bc")).alias("_start"), "_bc",
+                            F.explode(wanted).alias("_t"))
+    targets = targets.select(*group, "_blk", "n", "_start", F.col("_t.q").alias("_q"),
+                             F.col("_t.pos").alias("_pos")).where(
+        (F.col("_start") < F.col("_pos")) & (F.col("_pos") <= F.col("_start") + F.col("_bc")))
     inside = counts.join(targets, [*group, "_blk"])
     wi = Window.partitionBy(*group, "_q").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     inside = inside.withColumn("_cum", F.col("_start") + F.sum("_c").over(wi))
@@ -73,3 +77,14 @@ def values_at_positions(values: DataFrame, group: list[str], value: str,
     return hit.groupBy(*group).agg(
         F.first("n").alias("n"),
         *[F.max(F.when(F.col("_q") == name, F.col(value))).alias(name) for name in positions])
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute an intermediate that several branches read, once.
+
+    The rows are written to the shared checkpoint folder (surviving the loss
+    of any executor) and the lineage is cut there, so the branches do not
+    each decode the landed payloads again.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

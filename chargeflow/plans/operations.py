@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from chargeflow.functions.text import strip_trailing_cr
 from chargeflow.operators import events as ev
 from chargeflow.operators.enrich import lookup_table
+from chargeflow.plans.common import materialize
 from chargeflow.plans.inputs import Inputs
 from chargeflow.session import run_folder
 from chargeflow.sources.ledger import ledger_fields
@@ -121,25 +122,28 @@ def rate_limited_batches(spark: SparkSession, data_dir: str, cap: int = 300,
 def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and day: landed rows, distinct messages and payloads resent at later positions.
 
-    Payloads are grouped by a SHA-256 digest, so the shuffle moves 32-byte
-    keys instead of payloads; the earliest message of a digest group is the
-    original and every other one a resend.
+    One aggregation over narrow rows counts each message's landed copies; the
+    payload travels only as a SHA-256 digest.  Within a digest group the
+    earliest message is the original and every other one a resend.
     """
     inp = Inputs(spark, data_dir)
-    rows = _both_topics(inp).select(*MESSAGE_COLS, "timestamp", "value")
-    day = F.to_date("timestamp")
-    landed = rows.groupBy("topic", day.alias("day")).agg(F.count(F.lit(1)).alias("row_count"))
-    msgs = ev.distinct_messages(rows.select(*MESSAGE_COLS, "timestamp", F.sha2("value", 256).alias("h"),
-                                            F.octet_length("value").alias("len")))
+    narrow = _both_topics(inp).select(*MESSAGE_COLS, "timestamp", F.sha2("value", 256).alias("h"),
+                                      F.octet_length("value").alias("len"))
+    msgs = materialize(narrow.groupBy(*MESSAGE_COLS, "timestamp", "h", "len").agg(
+        F.count(F.lit(1)).alias("copies")))
     order = F.struct("timestamp", "partition", "offset")
     keyed = msgs.where(F.col("len") >= 1)
     first = keyed.groupBy("topic", "h").agg(F.min(order).alias("_first"))
-    flagged = keyed.join(first, ["topic", "h"]).where(order != F.col("_first"))
-    resent = flagged.groupBy("topic", day.alias("day")).agg(F.count(F.lit(1)).alias("resent_count"))
-    per_day = msgs.groupBy("topic", day.alias("day")).agg(F.count(F.lit(1)).alias("message_count"))
-    return (landed.join(per_day, ["topic", "day"], "left").join(resent, ["topic", "day"], "left")
-            .select("topic", "day", "row_count", F.coalesce("message_count", F.lit(0)).alias("message_count"),
-                    F.coalesce("resent_count", F.lit(0)).alias("resent_count")))
+    resent = keyed.join(first, ["topic", "h"]).select(
+        "topic", "timestamp", (order != F.col("_first")).cast("int").alias("_resent"))
+    day = F.to_date("timestamp")
+    per_day = msgs.groupBy("topic", day.alias("day")).agg(
+        F.sum("copies").cast("bigint").alias("row_count"), F.count(F.lit(1)).alias("message_count"))
+    resent_day = resent.groupBy("topic", day.alias("day")).agg(
+        F.sum("_resent").cast("bigint").alias("resent_count"))
+    return (per_day.join(resent_day, ["topic", "day"], "left")
+            .select("topic", "day", "row_count", "message_count",
+                    F.coalesce("resent_count", F.lit(0)).cast("bigint").alias("resent_count")))
 
 
 def landed_message_dedup(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:

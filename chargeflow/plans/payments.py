@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargeflow.operators import events as ev
-from chargeflow.plans.common import money, ratio
+from chargeflow.plans.common import materialize, money, ratio
 from chargeflow.plans.inputs import Inputs
 
 MESSAGE_COLS = ["topic", "partition", "offset"]
@@ -89,7 +89,7 @@ def phone_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly amount per phone next to the phone's amount in the previous calendar month."""
     p = Inputs(spark, data_dir).payments().where(
         F.col("phone").isNotNull() & F.col("month").rlike(r"^\d{4}-(0[1-9]|1[0-2])$"))
-    g = p.groupBy("phone", "month").agg(F.sum("amount").alias("amt"))
+    g = materialize(p.groupBy("phone", "month").agg(F.sum("amount").alias("amt")))
     prev_month = F.date_format(F.add_months(F.to_date(F.concat("month", F.lit("-01"))), 1), "yyyy-MM")
     prev = g.select("phone", prev_month.alias("month"), F.col("amt").alias("prev_amt"))
     j = g.join(prev, ["phone", "month"], "left")
@@ -148,7 +148,8 @@ def payment_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30,
     prev = F.lag("ts").over(w)
     t = t.withColumn("_new", F.when(prev.isNull() | (F.unix_micros("ts") - F.unix_micros(prev) > gap), 1)
                      .otherwise(0))
-    t = t.withColumn("local", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)) - 1)
+    t = materialize(t.withColumn("local", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)) - 1)
+                    .drop("_new"))
     # Per (phone, bucket): first and last time and how many local sessions it holds.
     b = t.groupBy("phone", "bucket").agg(F.min("ts").alias("b_first"), F.max("ts").alias("b_last"),
                                          F.max("local").alias("last_local"))

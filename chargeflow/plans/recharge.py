@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from chargeflow.functions.values import is_success
 from chargeflow.operators import events as ev
 from chargeflow.operators.enrich import attach_province
-from chargeflow.plans.common import money, ratio, running_sum, values_at_positions
+from chargeflow.plans.common import materialize, money, ratio, running_sum, values_at_positions
 from chargeflow.plans.inputs import Inputs
 from chargeflow.sources.provinces import province_dimension as _province_dimension
 
@@ -372,9 +372,9 @@ def late_bucket_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_history_by_arrival_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative overview at the end of every arrival hour, with no hour skipped."""
     n = Inputs(spark, data_dir).notifications(with_province=False)
-    hourly = n.groupBy(F.date_trunc("hour", "timestamp").alias("arrival_hour")).agg(
+    hourly = materialize(n.groupBy(F.date_trunc("hour", "timestamp").alias("arrival_hour")).agg(
         F.count(F.lit(1)).alias("order_count"), F.sum("amount").alias("total_amount"),
-        F.count_if("success").alias("success_count"))
+        F.count_if("success").alias("success_count")))
     bounds = hourly.agg(F.min("arrival_hour").alias("lo"), F.max("arrival_hour").alias("hi"))
     # Only the bounds row is expanded: one row per hour of the covered span.
     hours = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("arrival_hour"))
