@@ -54,26 +54,30 @@ def saved_offset_resume_read(spark: SparkSession, data_dir: str, group_id: str =
 
 
 def partition_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per group and partition: saved position, end of the topic and messages still to read."""
+    """Per group and partition: saved position, end of the topic and messages still to read.
+
+    One pass over the message keys: each row meets the saved entries of the
+    groups that read its topic (a size-checked broadcast), and one aggregation
+    per (group, topic, partition) gives the end offset and the distinct
+    offsets still pending.  Saved entries of partitions without messages are
+    added from that small aggregate.
+    """
     inp = Inputs(spark, data_dir)
-    saved = lookup_table(_load_saved_offsets(inp.offset_ledger)).withColumnRenamed(
-        "next_offset", "saved_offset")
-    msgs = ev.distinct_messages(_both_topics(inp).select(*MESSAGE_COLS))
-    parts = msgs.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"),
-                                                   F.count(F.lit(1)).alias("_all"))
-    group_topics = saved.select("group_id", "topic").distinct()
-    cand = (group_topics.join(parts.select("topic", "partition"), "topic")
-            .unionByName(saved.select("group_id", "topic", "partition")).distinct())
-    pending_saved = (msgs.join(saved, ["topic", "partition"])
-                     .where(F.col("offset") >= F.col("saved_offset"))
-                     .groupBy("group_id", "topic", "partition").agg(F.count(F.lit(1)).alias("_pend")))
-    out = (cand.join(saved, ["group_id", "topic", "partition"], "left")
-           .join(parts, ["topic", "partition"], "left")
-           .join(pending_saved, ["group_id", "topic", "partition"], "left"))
-    pending = F.when(F.col("saved_offset").isNull(), F.coalesce("_all", F.lit(0))).otherwise(
-        F.coalesce("_pend", F.lit(0)))
-    return out.select("group_id", "topic", "partition", "saved_offset", "end_offset",
-                      pending.cast("bigint").alias("pending_messages"))
+    saved = lookup_table(_load_saved_offsets(inp.offset_ledger).withColumnRenamed("next_offset", "saved_offset"))
+    group_topics = lookup_table(saved.select("group_id", "topic").distinct())
+    keys = ["group_id", "topic", "partition"]
+    rows = (_both_topics(inp).select(*MESSAGE_COLS)
+            .join(F.broadcast(group_topics) if group_topics.isLocal() else group_topics, "topic")
+            .join(F.broadcast(saved) if saved.isLocal() else saved, keys, "left"))
+    pending = F.when(F.col("saved_offset").isNull() | (F.col("offset") >= F.col("saved_offset")), F.col("offset"))
+    seen = materialize(rows.groupBy(*keys).agg(
+        F.max("saved_offset").alias("saved_offset"), (F.max("offset") + 1).alias("end_offset"),
+        F.countDistinct(pending).alias("pending_messages")))
+    empty = saved.join(seen.select(*keys), keys, "left_anti").select(
+        *keys, "saved_offset", F.lit(None).cast("bigint").alias("end_offset"),
+        F.lit(0).cast("bigint").alias("pending_messages"))
+    return seen.unionByName(empty).select(*keys, "saved_offset", "end_offset",
+                                          F.col("pending_messages").cast("bigint"))
 
 
 def offset_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
