@@ -10,8 +10,8 @@ from chargeflow.sources.provinces import bounded_local
 
 
 def lookup_table(dimension: DataFrame) -> DataFrame:
-    """The dimension as a broadcastable local table when its size is proven small,
-    otherwise the dimension itself (then the join shuffles instead)."""
+    """The dimension held as rows and marked for broadcast when its size is proven
+    small; otherwise the dimension itself, and joins with it shuffle instead."""
     local = bounded_local(dimension)
     return local if local is not None else dimension
 
@@ -24,14 +24,9 @@ def attach_province(events: DataFrame, dimension: DataFrame, code: str = "provin
     missing code is unknown.  In strict mode an unknown code fails the job.
     """
     dim = dimension.select(F.col("code").alias("_dim_code"), F.col("name").alias("_dim_name"))
-    joined = events.join(F.broadcast(dim) if _is_local(dim) else dim,
-                         events[code] == dim["_dim_code"], "left")
+    joined = events.join(dim, events[code] == dim["_dim_code"], "left")
     if strict:
         msg = F.concat_ws(" ", F.lit("unknown province code:"), F.col(code))
         joined = joined.where(F.assert_true(F.col("_dim_code").isNotNull(), msg).isNull())
     return (joined.withColumn("province", F.coalesce(F.col("_dim_name"), F.lit(UNKNOWN_PROVINCE)))
             .drop("_dim_code", "_dim_name"))
-
-
-def _is_local(df: DataFrame) -> bool:
-    return df.isLocal()

@@ -67,8 +67,8 @@ def partition_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     group_topics = lookup_table(saved.select("group_id", "topic").distinct())
     keys = ["group_id", "topic", "partition"]
     rows = (_both_topics(inp).select(*MESSAGE_COLS)
-            .join(F.broadcast(group_topics) if group_topics.isLocal() else group_topics, "topic")
-            .join(F.broadcast(saved) if saved.isLocal() else saved, keys, "left"))
+            .join(group_topics, "topic")
+            .join(saved, keys, "left"))
     pending = F.when(F.col("saved_offset").isNull() | (F.col("offset") >= F.col("saved_offset")), F.col("offset"))
     seen = materialize(rows.groupBy(*keys).agg(
         F.max("saved_offset").alias("saved_offset"), (F.max("offset") + 1).alias("end_offset"),
@@ -202,7 +202,7 @@ def unknown_province_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = ev.distinct_messages(dec.select(*MESSAGE_COLS, "timestamp",
                                            F.col("provinceCode").alias("province_code")))
     known = inp.provinces.select(F.col("code").alias("province_code"))
-    unknown = rows.join(F.broadcast(known) if known.isLocal() else known, "province_code", "left_anti")
+    unknown = rows.join(known, "province_code", "left_anti")
     return unknown.groupBy("province_code").agg(
         F.count(F.lit(1)).alias("message_count"), F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"))

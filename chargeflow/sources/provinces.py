@@ -34,13 +34,13 @@ def province_dimension(lines: DataFrame) -> DataFrame:
 
 
 def bounded_local(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
-    """``df`` materialised as a local relation if it has at most ``max_rows`` rows.
+    """``df`` held as driver-side rows, marked for broadcast, if it has at most ``max_rows`` rows.
 
-    Reading at most ``max_rows + 1`` rows proves the bound; a local relation is
-    broadcast by the planner and reused by every streaming micro-batch without
-    re-reading the source.  Returns None when the table is larger.
+    Reading at most ``max_rows + 1`` rows proves the bound, so the broadcast
+    hint is safe; every join and every streaming micro-batch reuses the rows
+    without re-reading the source.  Returns None when the table is larger.
     """
     rows = df.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
         return None
-    return df.sparkSession.createDataFrame(rows, df.schema)
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))

@@ -31,7 +31,11 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
 
 
 def test_province_lookup_is_broadcast(spark, data_dir):
-    plan = _plan(recharge.success_rate_by_province(spark, data_dir))
+    df = recharge.success_rate_by_province(spark, data_dir)
+    # Broadcast is decided when planning (the size is proven), not only after measuring at run time.
+    initial = df._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in initial and "SortMergeJoin" not in initial
+    plan = _plan(df)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
