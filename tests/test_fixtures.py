@@ -208,3 +208,15 @@ def test_rate_cap_per_trigger():
     from chargeflow.sources.landed import rate_cap_per_trigger
     # 100 messages per second per partition over a 3-second trigger on 12 partitions.
     assert rate_cap_per_trigger(100, 3, 12) == 3600
+
+
+def test_payment_strict_mode_and_rejects(spark, tmp_path):
+    values = [PAYMENT_ROWS[0],
+              '{"openid":"user-c","phoneNum":"00000000003","money":"","date":"2024-01-01T00:00:00.000Z"}',
+              '{"openid":"user-c","phoneNum":"00000000003","money":"5","date":"2024-01"}',
+              '{"openid":"user-c"']
+    folder = write_tables(spark, tmp_path, payment_values=values)
+    reasons = {r["offset"]: r["reason"] for r in payments.payment_rejects(spark, folder).collect()}
+    assert reasons == {1: "bad_amount", 2: "bad_date", 3: "bad_json"}
+    with pytest.raises(Exception, match="rejected message"):
+        payments.payment_rejects(spark, folder, strict=True).collect()

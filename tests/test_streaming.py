@@ -91,3 +91,9 @@ def test_stream_start_keeps_session_setting(spark, data_root):
         assert diff(rows_of_spark(out), rows_of_spark(recharge.recharge_totals(spark, f"{data_root}/sf0.001"))) == []
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_sinks_read_empty_before_any_batch(spark, tmp_path):
+    schema = spark.createDataFrame([("a", 1.0)], "k string, v double").schema
+    assert KeyedTable(str(tmp_path / "none"), ["k"], schema).read(spark).count() == 0
+    assert KeyValueHashes(str(tmp_path / "none2")).read(spark).count() == 0
