@@ -1,0 +1,2 @@
+"""Structured Streaming jobs (``jobs``), delivery replays (``replay``) and their
+replay-safe sinks (``sinks``)."""
