@@ -171,7 +171,8 @@ def start_hash(agg: DataFrame, run: StreamRun, name: str,
                   available_now)
 
 
-def recharge_stream(spark: SparkSession, path: str, max_files: int | None = 1) -> DataFrame:
+def landed_stream(spark: SparkSession, path: str, max_files: int | None = 1) -> DataFrame:
+    """Landed envelope files under ``path`` as a stream, one file per micro-batch by default."""
     return landed.landed_topic_stream(spark, path, max_files)
 
 
@@ -218,7 +219,7 @@ def counted_notifications(events: DataFrame) -> DataFrame:
 def land_recharge_events(spark: SparkSession, path: str, run: StreamRun,
                          provinces: DataFrame | None = None) -> Callable[[], DataFrame]:
     """Start the query that lands typed recharge events once; returns a maker of streams over them."""
-    rows = recharge_event_rows(recharge_stream(spark, path), provinces)
+    rows = recharge_event_rows(landed_stream(spark, path), provinces)
     typed_path = land_typed(rows, run, "events")
     return lambda: typed_stream(spark, typed_path, rows.schema)
 
@@ -337,7 +338,7 @@ def payment_daily_totals_job(spark: SparkSession, data_dir: str, chunks: int = 4
     run = StreamRun(run_folder(spark, "payment-daily"))
     path = land_in_chunks(Inputs(spark, data_dir).table(landed.PAYMENT_TABLE),
                           os.path.join(run.root, "landing"), chunks=chunks)
-    rows = payment_event_rows(recharge_stream(spark, path))
+    rows = payment_event_rows(landed_stream(spark, path))
     typed_path = land_typed(rows, run, "events")
     await_all(run)  # with a live trigger the queries below run alongside instead
 
@@ -366,7 +367,7 @@ def topic_console_print_job(spark: SparkSession, data_dir: str, chunks: int = 4,
     schema = T.StructType([T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
                            T.StructField("offset", T.LongType()), T.StructField("text", T.StringType())])
     table = AppendTable(run.sink("printed"), schema)
-    rows = ev.distinct_messages(recharge_stream(spark, path).select(
+    rows = ev.distinct_messages(landed_stream(spark, path).select(
         "topic", "partition", "offset", utf8_text(F.col("value")).alias("text")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -551,7 +552,7 @@ def watermarked_amount_by_hour(spark: SparkSession, data_dir: str, lateness: str
     """
     run = StreamRun(run_folder(spark, "watermarked-hourly"))
     path = _land_recharge(spark, data_dir, run, chunks)
-    raw = recharge_stream(spark, path)
+    raw = landed_stream(spark, path)
     n = ev.valid_notifications(ev.recharge_events(ev.decode_recharge(raw))).where(F.col("start_ts").isNotNull())
     # Copies share their start time, so deduplication needs state only while an hour is open.
     n = n.withWatermark("start_ts", lateness).dropDuplicatesWithinWatermark(ev.MESSAGE_KEY)
