@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from chargeflow.plans import operations, recharge
@@ -97,3 +99,32 @@ def test_sinks_read_empty_before_any_batch(spark, tmp_path):
     schema = spark.createDataFrame([("a", 1.0)], "k string, v double").schema
     assert KeyedTable(str(tmp_path / "none"), ["k"], schema).read(spark).count() == 0
     assert KeyValueHashes(str(tmp_path / "none2")).read(spark).count() == 0
+
+
+# Made-up notification payloads for the property test below.
+_NOTES = [
+    '{"serviceName":"reChargeNotifyReq","bussinessRst":"0000","chargefee":"%d","requestId":"202401011%d00000000%02d"}'
+    % (10 * (i % 5 + 1), i % 4, i) for i in range(24)]
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.integers(min_value=0, max_value=3), min_size=len(_NOTES), max_size=len(_NOTES)),
+       st.sets(st.integers(min_value=0, max_value=len(_NOTES) - 1), max_size=4))
+def test_hourly_job_equals_batch_for_generated_splits(spark, tmp_path_factory, file_of, copied):
+    import datetime as dt
+
+    from chargeflow.sources.landed import ENVELOPE_SCHEMA
+    base = dt.datetime(2024, 1, 1)
+    rows = [(None, v.encode(), "recharge-log", 0, i, base + dt.timedelta(seconds=i), 0) for i, v in enumerate(_NOTES)]
+    rows += [rows[i] for i in copied]  # landed twice
+    run = jobs.StreamRun(run_folder(spark, "test-prop"))
+    path = os.path.join(run.root, "landing")
+    for f in range(4):
+        part = [r for r in rows if file_of[r[4]] == f]
+        spark.createDataFrame(part, ENVELOPE_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+    table = jobs.run_notify_hourly(spark, path, run)
+    want = {}
+    for i, v in enumerate(_NOTES):
+        hour = "202401011%d" % (i % 4)
+        want[hour] = want.get(hour, 0.0) + 10 * (i % 5 + 1)
+    assert {r["hour"]: r["total_amount"] for r in table.read(spark).collect()} == want
