@@ -45,3 +45,26 @@ def test_aggregations_combine_map_side_without_python(spark, data_dir):
         assert "partial_sum" in plan
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "SortAggregate" not in plan
+
+
+# Reports reading both topics parse each once; every other report parses one topic once.
+BOTH_TOPICS = {"reject_reason_counts", "schema_drift_report", "daily_ingest_volume"}
+ONE_PASS_REPORTS = [
+    "recharge_overview", "failures_by_province_hour", "success_rate_by_province", "amount_by_hour",
+    "request_failure_rate_by_province", "requests_by_province_minute", "recharge_totals",
+    "payments_by_day", "payments_by_month_phone", "kpi_history_by_arrival_hour", "failure_rate_alerts",
+    "approx_duration_quantiles", "province_daily_scorecard", "error_code_breakdown",
+    "request_notification_reconciliation", "amount_rollup_province_day_hour", "cumulative_amount_by_hour",
+    "hour_of_day_profile", "province_share_by_day", "duration_stats_by_province_hour",
+    "duration_median_by_province", "success_rate_by_amount", "arrival_delay_by_hour", "late_bucket_updates",
+    "top_phones_by_month", "phone_month_over_month", "phone_payment_lifecycle", "new_payers_by_day",
+    "monthly_retention_cohorts", "payment_sessions", "payment_geo_grid", "phones_with_many_accounts",
+    "payer_count_by_month", "high_value_payers_daily", "approx_distinct_payers_by_month",
+    *sorted(BOTH_TOPICS)]
+
+
+@pytest.mark.parametrize("name", ONE_PASS_REPORTS)
+def test_each_topic_is_parsed_once(spark, data_dir, name):
+    from tests.registry import report
+    plan = _plan(report(name)(spark, data_dir))
+    assert plan.count("from_json(") <= (2 if name in BOTH_TOPICS else 1)
