@@ -272,6 +272,8 @@ def _request_ids_by_kind(inp: Inputs) -> DataFrame:
 
     Copies need no removal here: ids are compared as distinct values.
     """
+    if inp.typed_dir:
+        return inp.recharges(with_province=False).select("kind", "request_id")
     return ev.valid_recharges(inp.recharge_events(), ids=[]).select("kind", "request_id")
 
 
