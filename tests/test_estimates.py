@@ -8,6 +8,8 @@ from collections import Counter, defaultdict
 
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from pyspark.sql import functions as F
 
@@ -125,3 +127,29 @@ def test_watermarked_hours_only_drop_late_rows(spark, data_root):
         per_hour[r["hour"]] += r["total_amount"]
     assert all(h in exact for h in per_hour)
     assert sum(per_hour.values()) <= sum(exact.values()) + 1e-6
+
+
+# Made-up phones and gaps (minutes) between consecutive payments; gaps near 30 minutes
+# and long runs of short gaps make sessions cross many hour buckets.
+GAPS = st.lists(st.sampled_from([0, 1, 10, 25, 29, 30, 31, 45, 90, 600]), min_size=1, max_size=40)
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(GAPS, min_size=1, max_size=3))
+def test_sessions_cross_buckets_like_brute_force(spark, tmp_path_factory, phone_gaps):
+    from tests.test_fixtures import write_tables
+    base = dt.datetime(2024, 3, 1, 22, 50)
+    values, raw = [], []
+    for p, gaps in enumerate(phone_gaps):
+        t = base
+        for g in gaps:
+            t = t + dt.timedelta(minutes=g)
+            stamp = t.strftime("%Y-%m-%dT%H:%M:%S.000Z")
+            values.append('{"openid":"acct","phoneNum":"phone-%d","money":"1","date":"%s"}' % (p, stamp))
+            raw.append((f"phone-{p}", t))
+    folder = write_tables(spark, tmp_path_factory.mktemp("sessions"), payment_values=values)
+    want = _sessions_by_hand(pd.DataFrame({"phone": [r[0] for r in raw], "ts": [r[1] for r in raw],
+                                           "amount": [1.0] * len(raw)}))
+    got = sorted((r["phone"], r["session_start"], r["session_end"], r["payment_count"], round(r["total_amount"], 2))
+                 for r in payments.payment_sessions(spark, folder).collect())
+    assert got == want
