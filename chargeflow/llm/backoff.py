@@ -34,10 +34,10 @@ def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     starts = np.cumsum(lengths) - lengths
     real = np.arange(lengths.sum()) + np.repeat(np.arange(1, len(texts) + 1) * (ORDER - 1), lengths)
     points &= np.uint64(0xFFFF)
-    grams = np.zeros(len(real), np.uint64)
-    for i in range(ORDER):
-        grams = (grams << np.uint64(16)) | points[real - (ORDER - 1 - i)]
-    return grams, starts
+    grams = points.copy()
+    for i in range(1, ORDER):
+        grams[i:] |= points[:-i] << np.uint64(16 * i)
+    return grams[real], starts
 
 
 def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,7 +99,9 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
         known = counts["gram"].to_numpy().view(np.uint64)
         order = np.argsort(known)
         found, starts = _grams(_texts(texts))
-        each = log_scores(found, known[order], counts["total"].to_numpy()[order], characters)
+        distinct = np.unique(found)
+        scores = log_scores(distinct, known[order], counts["total"].to_numpy()[order], characters)
+        each = scores[np.searchsorted(distinct, found)]
         each[starts] = 0  # the start signs themselves
         n = np.diff(np.append(starts, len(found))) - 1
         return pa.table({"doc_id": texts["doc_id"], "n_chars": n, "log_score": np.add.reduceat(each, starts)})
