@@ -171,8 +171,9 @@ def nearest_by_product(data: DataFrame, queries: DataFrame, k: int) -> DataFrame
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found or [[]] * 3],
                                                  names=["query_id", "vec_id", "score"])
 
-    found = held.join(asked, ["size", "block"]).select("queries", "tree").mapInArrow(
-        search, "query_id long, vec_id long, score long")
+    # A pair of trees is few bytes but much work, so each pair gets a task of its own.
+    pairs = held.join(asked, ["size", "block"]).select("queries", "tree").repartition(data_blocks * query_blocks)
+    found = pairs.mapInArrow(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
