@@ -27,7 +27,7 @@ def compact_ts(text: Column) -> Column:
     pattern without a separator does not parse adjacent digit fields.
     """
     dotted = F.concat(F.substring(text, 1, 14), F.lit("."), F.substring(text, 15, 3))
-    return F.when(text.rlike("^[0-9]{17}$"),
+    return F.when(text.rlike(r"^[0-9]{17}\z"),
                   F.try_to_timestamp(dotted, F.lit("yyyyMMddHHmmss.SSS")))
 
 

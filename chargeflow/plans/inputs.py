@@ -40,13 +40,21 @@ def _file_version(spark: SparkSession, path: str) -> tuple:
             int(fs.getContentSummary(p).getLength()))
 
 
+def source_version(spark: SparkSession, data_dir: str) -> str:
+    """What changes whenever a table behind the typed tables does."""
+    tables = landed.RECHARGE_TABLE, landed.PAYMENT_TABLE, landed.PROVINCE_LINES_TABLE
+    return str([_file_version(spark, landed.table_path(data_dir, t))[1:] for t in tables])
+
+
 def _typed_dir_for(spark: SparkSession, data_dir: str) -> str | None:
-    """The session's typed-table folder, if it was landed from ``data_dir``."""
+    """The session's typed-table folder, if it holds all that is in ``data_dir`` now."""
     typed = spark.conf.get("spark.chargeflow.typedDir", None)
     if not typed:
         return None
     marker = spark.read.json(os.path.join(typed, "_source")).first()
-    return typed if marker is not None and marker["source"] == data_dir else None
+    # Tables that grew or changed since are decoded again, so no message is missed.
+    current = marker is not None and marker["source"] == data_dir and marker["version"] == source_version(spark, data_dir)
+    return typed if current else None
 
 
 class Inputs:

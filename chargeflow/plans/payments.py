@@ -30,11 +30,12 @@ def payments_by_month_phone_of(payments: DataFrame) -> DataFrame:
 
 def payment_instant(date_text: Column) -> Column:
     """ISO-8601 time with ``Z`` or a numeric offset as a UTC instant; null otherwise."""
-    iso = date_text.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$")
-    return F.when(iso, F.coalesce(
-        F.try_to_timestamp(date_text, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSXXX")),
-        F.try_to_timestamp(date_text, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")),
-        F.try_to_timestamp(date_text, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))))
+    iso = date_text.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})\z")
+    # Seconds and the colon of the offset may be left out; digits beyond microseconds are cut.
+    full = F.regexp_replace(date_text, r"T(\d{2}:\d{2})(Z|[+-])", "T$1:00$2")
+    full = F.regexp_replace(full, r"([+-]\d{2})(\d{2})$", "$1:$2")
+    full = F.regexp_replace(full, r"(\.\d{6})\d+", "$1")
+    return F.when(iso, full.try_cast("timestamp"))
 
 
 # ------------------------------------------------------------- typed tables

@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeflow.plans.inputs import Inputs
+from chargeflow.plans.inputs import Inputs, source_version
 
 RECHARGES = "recharges"
 PAYMENTS = "payments"
@@ -33,6 +33,7 @@ def _bucket(text: F.Column, pattern: str) -> F.Column:
 
 def land_typed_tables(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Decode the landed topics once and write the typed tables under ``out_dir``."""
+    version = source_version(spark, data_dir)  # before reading, so that rows added meanwhile are noticed
     inp = Inputs(spark, data_dir)
     rec = inp.recharges().withColumn(
         "start_month", _bucket(F.substring("request_id", 1, 6), "^[0-9]{6}$"))
@@ -42,8 +43,8 @@ def land_typed_tables(spark: SparkSession, data_dir: str, out_dir: str) -> dict[
     # Each task writes its own files per partition value instead.
     rec.write.mode("overwrite").partitionBy("kind", "start_month").parquet(paths[RECHARGES])
     pay.write.mode("overwrite").partitionBy("pay_month").parquet(paths[PAYMENTS])
-    # The marker names the source folder; reports use these tables only for that folder.
-    spark.createDataFrame([(data_dir,)], "source string").coalesce(1).write.mode("overwrite").json(
+    # The marker names the source folder and its state; reports use these tables only while both still hold.
+    spark.createDataFrame([(data_dir, version)], "source string, version string").coalesce(1).write.mode("overwrite").json(
         os.path.join(out_dir, SOURCE_MARKER))
     return paths
 

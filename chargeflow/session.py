@@ -24,11 +24,15 @@ BASE_CONF = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "chargeflow",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    ``shuffle_partitions`` is left to the cluster's own setting unless given.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(BASE_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -41,7 +45,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be set (when the session is created) to a shared
-    file system.  Only when it is unset, as in a local run, a private folder
+    file system; a cluster without it is an error.  In a local run a private folder
     is created and registered as the context's checkpoint folder, so later
     calls in the same session use it too.
     """
@@ -52,6 +56,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     existing = sc.getCheckpointDir()
     if existing:
         return existing
+    if not sc.master.startswith("local[") and sc.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     warnings.warn("spark.checkpoint.dir is not set; using a private local folder, which only a "
                   "single-machine run can rely on", stacklevel=2)
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="chargeflow-"))

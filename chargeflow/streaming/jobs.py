@@ -370,9 +370,13 @@ def topic_console_print_job(spark: SparkSession, data_dir: str, chunks: int = 4,
     rows = ev.distinct_messages(landed_stream(spark, path).select(
         "topic", "partition", "offset", utf8_text(F.col("value")).alias("text")))
 
+    def print_rows(rows) -> None:  # defined here, so that it is sent to workers by value
+        for r in rows:
+            print(f"{r['topic']}\t{r['partition']}\t{r['offset']}\t{r['text']}")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         if echo:
-            batch.foreachPartition(_print_rows)  # printed where the rows are, untruncated
+            batch.foreachPartition(print_rows)  # printed where the rows are, untruncated
         table.append(batch, batch_id)
 
     start_batches(rows, run, "console", handle)
@@ -380,11 +384,6 @@ def topic_console_print_job(spark: SparkSession, data_dir: str, chunks: int = 4,
     return table.read(spark)
 
 
-def _print_rows(rows) -> None:
-    for r in rows:
-        print(f"{r['topic']}\t{r['partition']}\t{r['offset']}\t{r['text']}")
-
-
 def land_typed(rows: DataFrame, run: StreamRun, name: str, available_now: bool = True) -> str:
     """Stream typed rows into a Parquet file sink (exactly once, its own checkpoint).
 

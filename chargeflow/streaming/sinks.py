@@ -97,7 +97,8 @@ class DeltaMergeTable:
     ``merge`` stages a batch's aggregated deltas under its batch number; a
     batch number already committed is skipped, so a batch delivered twice
     changes nothing.  ``merge_deliveries`` applies a whole delivery sequence
-    in one job with the same rule: the first delivery of a batch number wins.
+    in one job with the same rule: the first delivery of a batch number wins,
+    and batches merged by earlier calls stay as they are.
     ``read`` adds up the deltas per key.
     """
 
@@ -105,6 +106,7 @@ class DeltaMergeTable:
         self.path = path
         self.keys = list(keys)
         self.sums = list(sums)
+        self.schema = None
 
     def merge(self, spark: SparkSession, deltas: DataFrame, batch_id: int) -> bool:
         target = _batch_path(self.path, batch_id)
@@ -119,9 +121,18 @@ class DeltaMergeTable:
         # A batch number is taken from its first delivery only.
         by_batch = deliveries.groupBy(batch_col).agg(F.min(seq_col).alias("_first_seq"))
         kept = deliveries.join(by_batch, batch_col).where(F.col(seq_col) == F.col("_first_seq"))
-        (kept.select(*self.keys, *self.sums, F.col(batch_col).alias("batch_id"))
-         .write.mode("overwrite").partitionBy("batch_id").parquet(self.path))
+        new = kept.select(*self.keys, *self.sums, F.col(batch_col).alias("batch_id"))
+        self.schema = new.schema
+        if _fs_exists(new.sparkSession, self.path):
+            merged = self._log(new.sparkSession).select("batch_id").distinct()
+            new = new.join(merged, "batch_id", "left_anti")
+        new.write.mode("append").partitionBy("batch_id").parquet(self.path)
+
+    def _log(self, spark: SparkSession) -> DataFrame:
+        # A table without rows has no files to take a schema from.
+        reader = spark.read.schema(self.schema) if self.schema else spark.read
+        return reader.parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        log = spark.read.parquet(self.path)
+        log = self._log(spark)
         return log.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in self.sums])
