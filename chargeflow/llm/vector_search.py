@@ -50,7 +50,7 @@ def cover_tree(ids: np.ndarray, vectors: np.ndarray) -> CoverTree:
     at = 0
     while at < len(nodes):
         start, end = int(nodes[at][0]), int(nodes[at][1])
-        members = order[start:end]
+        members = order[start:end].copy()  # the order is rewritten below
         away = distances(members[0], members)
         radius = float(away.max())
         nodes[at][2] = radius
