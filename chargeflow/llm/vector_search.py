@@ -16,6 +16,9 @@ from chargeflow.llm.tables import read_table
 # Vectors are dealt at random into blocks of about this size, with one tree each.
 BLOCK_VECTORS = 4096
 LEAF_VECTORS = 64
+# A node is only split if its children hold so many vectors on average; where
+# vectors lie far apart from each other, smaller nodes could not be left out either.
+CHILD_VECTORS = 4
 # Vectors that are compared with a group of queries at once.
 STEP_VECTORS = 1024
 
@@ -55,17 +58,19 @@ def cover_tree(ids: np.ndarray, vectors: np.ndarray) -> CoverTree:
         radius = float(away.max())
         nodes[at][2] = radius
         if end - start > LEAF_VECTORS and radius > 0:
-            nodes[at][3] = len(nodes)
-            placed = start
-            while len(members):
+            children, placed = [], start
+            while len(members) and len(children) * CHILD_VECTORS <= end - start:
                 near = away <= radius / 2
                 near[0] = True
                 order[placed:placed + near.sum()] = members[near]
-                nodes.append([placed, placed + int(near.sum()), 0.0, 0, 0])
+                children.append([placed, placed + int(near.sum()), 0.0, 0, 0])
                 placed += int(near.sum())
                 members = members[~near]
                 away = distances(members[0], members) if len(members) else away
-            nodes[at][4] = len(nodes)
+            order[placed:end] = members
+            if not len(members):
+                nodes[at][3:] = len(nodes), len(nodes) + len(children)
+                nodes += children
         at += 1
     start, end, radius, first, last = map(np.array, zip(*nodes))
     return CoverTree(ids[order], vectors[order], start.astype(int), end.astype(int), radius,
@@ -118,9 +123,12 @@ def best_products(queries: CoverTree, data: CoverTree, k: int) -> Iterator[tuple
             upto = max(done + 1, int(np.searchsorted(sizes, (sizes[done - 1] if done else 0) + STEP_VECTORS)))
             at = np.concatenate([np.arange(data.start[n], data.end[n]) for n in closed[done:upto]])
             products = q @ data.vectors[at].T
+            products[data.ids[at] == q_ids[:, None]] = -np.inf
+            least = np.partition(products, -k, axis=1)[:, -k] if len(at) > k else np.full(len(q), -np.inf)
             for i, row in enumerate(products):
-                least = best[i][-1, 0] if len(best[i]) == k else -np.inf
-                hit = np.flatnonzero((row >= least) & (data.ids[at] != q_ids[i]))
+                if len(best[i]) == k:
+                    least[i] = max(least[i], best[i][-1, 0])
+                hit = np.flatnonzero((row >= least[i]) & (row > -np.inf))
                 if len(hit):
                     both = np.concatenate([best[i], np.column_stack([row[hit].astype(np.int64), data.ids[at[hit]]])])
                     best[i] = both[np.lexsort((both[:, 1], -both[:, 0]))[:k]]
