@@ -20,8 +20,17 @@ def normalised(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _repeated(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(*keys)
+def _marked(rows: DataFrame, keys: list[str], where: str, mark: str) -> DataFrame:
+    """``rows`` with a column ``mark``: true where ``keys`` occur more than once among the rows that meet ``where``.
+
+    Counts are taken where the rows are read and the marks are broadcast, so
+    a length or beginning that very many texts share fills no task.  Other
+    rows whose keys fall into a marked bucket are marked too.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(MARK_BUCKETS)).alias("_bucket")
+    marks = (rows.where(where).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+             .select(bucket).distinct().withColumn(mark, F.lit(True)))
+    return rows.select("*", bucket).join(F.broadcast(marks), "_bucket", "left").drop("_bucket")
 
 
 def exact_duplicates(docs: DataFrame, all_digests: bool = False) -> DataFrame:
@@ -37,15 +46,10 @@ def exact_duplicates(docs: DataFrame, all_digests: bool = False) -> DataFrame:
     empty texts.  Rows that share doc_id and text stay or go together, each
     counted in group_size; a null doc_id only stays if its whole group has none.
     """
-    rows = docs.select("doc_id", "text",
-                       F.octet_length(F.coalesce("text", F.lit(""))).alias("_length"),
-                       F.xxhash64(normalised(F.substring("text", 1, PREFIX_CHARS))).alias("_prefix"))
-    lengths = _repeated(rows, ["_length"])
-    suspects = _repeated(rows.select("_length", "_prefix").join(lengths, "_length", "left_semi"),
-                         ["_length", "_prefix"])
-    bucket = F.pmod(F.xxhash64("_length", "_prefix"), F.lit(MARK_BUCKETS)).alias("_bucket")
-    marks = suspects.select(bucket).distinct().withColumn("_suspect", F.lit(True))
-    marked = rows.select("doc_id", "text", bucket).join(F.broadcast(marks), "_bucket", "left")
+    rows = docs.select("doc_id", "text", F.octet_length(F.coalesce("text", F.lit(""))).alias("_length"))
+    same_length = _marked(rows, ["_length"], "true", "_shared").withColumn(
+        "_prefix", F.when(F.col("_shared"), F.xxhash64(normalised(F.substring("text", 1, PREFIX_CHARS)))))
+    marked = _marked(same_length, ["_length", "_prefix"], "_shared", "_suspect")
 
     digest = F.sha2(normalised(F.col("text")), 256)
     hashed = marked.select(
