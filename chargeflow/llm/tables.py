@@ -13,8 +13,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ``doc_id`` is in the one column of ``dropped``."""
-    ids = dropped.toDF("_dropped_id")
+    """``docs`` without the rows whose ``doc_id`` is in the one column of ``dropped``.
+
+    The ids of a partition are held as a hash table, so the texts are never sorted.
+    """
+    ids = dropped.toDF("_dropped_id").distinct().hint("shuffle_hash")
     return docs.join(ids, docs["doc_id"] == ids["_dropped_id"], "left_anti")
 
 
