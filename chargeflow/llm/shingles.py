@@ -9,7 +9,7 @@ import pyarrow as pa
 
 SHINGLE_WORDS = 5
 # Texts are hashed in slices of about this many bytes, which bounds the working arrays.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 250_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
