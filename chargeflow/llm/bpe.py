@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeflow.llm.tables import groups_of_texts, read_table
+from chargeflow.llm.tables import groups_of_texts, read_table, releasing
 
 # Encodings a Python worker remembers, about 200 bytes each; it starts again
 # with an empty table beyond that.
@@ -190,7 +190,7 @@ def encoded(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                      pa.array([encoder.decode(ids)])], names=["doc_id", "ids", "decoded"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        encode, "doc_id long, ids array<long>, decoded string")
+        releasing(encode), "doc_id long, ids array<long>, decoded string")
 
 
 def token_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -209,7 +209,7 @@ def token_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                 names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+        releasing(digest), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

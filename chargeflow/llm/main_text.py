@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeflow.llm.tables import read_table
+from chargeflow.llm.tables import read_table, releasing
 
 # A block of fewer characters says too little about itself.
 SHORT_CHARS = 70
@@ -187,7 +187,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                  pa.array([len(t) for t in texts], pa.int64())], names=["page_id", "url", "text", "n_chars"])
 
     return pages.select(F.col("page_id").cast("long"), "url", "html").mapInArrow(
-        extract, "page_id long, url string, text string, n_chars long")
+        releasing(extract), "page_id long, url string, text string, n_chars long")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

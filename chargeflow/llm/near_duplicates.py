@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargeflow.llm.shingles import mixed, random_words, shingle_sets
-from chargeflow.llm.tables import read_table, without
+from chargeflow.llm.tables import read_table, releasing, without
 from chargeflow.operators.components import connected_components
 from chargeflow.plans.common import materialize
 
@@ -79,7 +79,7 @@ def candidate_pairs(distinct: DataFrame) -> DataFrame:
     are compared with its smallest and its largest one.  The groups of 64 tables overlap, so
     links between other members show up through them.
     """
-    members = distinct.mapInArrow(_tables, "key long, finer int, rep long")
+    members = distinct.mapInArrow(releasing(_tables), "key long, finer int, rep long")
     groups = (members.groupBy("key").agg(F.min("rep").alias("first"), F.count(F.lit(1)).alias("size"))
               .where("size > 1"))
     grouped = materialize(members.join(groups, "key"))
@@ -96,7 +96,7 @@ def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets reach the similarity."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct()
     sets = (docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("_id"), "left_semi")
-            .mapInArrow(_sets, "doc_id long, shingles array<long>"))
+            .mapInArrow(releasing(_sets), "doc_id long, shingles array<long>"))
     sets = materialize(sets)
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
@@ -120,7 +120,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     group of an equal text, but is linked with no other.
     """
     signed = materialize(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _signatures, "doc_id long, n long, one long, two long, keys array<long>"))
+        releasing(_signatures), "doc_id long, n long, one long, two long, keys array<long>"))
     same = ["n", "one", "two"]
     distinct = (signed.where("n > 0 and doc_id is not null").groupBy(*same)
                 .agg(F.min("doc_id").alias("rep"), F.first("keys").alias("keys")))

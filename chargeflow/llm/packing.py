@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from chargeflow.llm.tables import groups_of_texts, read_table
+from chargeflow.llm.tables import groups_of_texts, read_table, releasing
 from chargeflow.plans.common import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -100,7 +100,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKE
                                              names=["doc_id", "piece", "start", "length", "ids_crc32"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        cut, "doc_id long, piece long, start long, length long, ids_crc32 long")
+        releasing(cut), "doc_id long, piece long, start long, length long, ids_crc32 long")
 
 
 def best_fit(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargeflow.llm.lookalikes import FOLD, LOOKALIKES
-from chargeflow.llm.tables import read_table
+from chargeflow.llm.tables import read_table, releasing
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -179,7 +179,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
                 names=["doc_id", *[f"n_{kind}" for kind in KINDS], "base_sha256", "spans"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        find, "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string")
+        releasing(find), "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string")
 
 
 def masked(text: str) -> str:
@@ -203,7 +203,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
             texts = [None if t is None else masked(t) for t in (text.as_py() for text in batch["text"])]
             yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
 
-    out = docs.mapInArrow(mask, docs.schema)
+    out = docs.mapInArrow(releasing(mask), docs.schema)
     if "n_chars" in docs.columns:
         length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
         out = out.withColumn("n_chars", F.when(F.col("text").isNull(), F.col("n_chars")).otherwise(length))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+ArrowWork = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a data folder."""
@@ -32,3 +35,15 @@ def groups_of_texts(texts: Iterable[str], chars: int = 1_000_000) -> Iterator[li
             group, size = [], 0
     if group:
         yield group
+
+
+def releasing(work: ArrowWork) -> ArrowWork:
+    """``work`` for ``mapInArrow``, followed by giving back the memory of the batches that it read.
+
+    Otherwise an idle Python worker keeps that memory while its executor does other work.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run

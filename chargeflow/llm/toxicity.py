@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargeflow.llm.lookalikes import FOLD
-from chargeflow.llm.tables import read_table
+from chargeflow.llm.tables import read_table, releasing
 from chargeflow.plans.common import materialize
 
 # The lexicon is fitted on at most this many labelled documents.
@@ -187,7 +187,7 @@ def toxicity_scores(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
                 names=["doc_id", "score", "predicted"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        score, "doc_id long, score double, predicted int")
+        releasing(score), "doc_id long, score double, predicted int")
 
 
 def held_out(doc_id: Column) -> Column:
