@@ -264,14 +264,10 @@ def request_minute_totals_job(spark: SparkSession, data_dir: str, chunks: int =
 
 
 def _hash_fields(name: str, mapping: dict[str, F.Column]) -> Callable[[DataFrame], DataFrame]:
-    def convert(df: DataFrame) -> DataFrame:
-        rows = [df.select(F.lit(name).alias("hash"), F.lit(fld).alias("field"), val.alias("value"))
-                for fld, val in mapping.items()]
-        out = rows[0]
-        for r in rows[1:]:
-            out = out.unionByName(r)
-        return out
-    return convert
+    """From rows of totals to hash fields, in one pass over the rows."""
+    fields = F.array(*[F.struct(F.lit(name).alias("hash"), F.lit(fld).alias("field"), val.alias("value"))
+                       for fld, val in mapping.items()])
+    return lambda df: df.select(F.inline(fields))
 
 
 RUNNING_TOTALS_HASH = "RechargeRedis"
