@@ -5,11 +5,11 @@ from chargeflow.operators.events import (
     valid_notifications, valid_requests, valid_payments, recharge_rejects, payment_rejects,
     distinct_messages, fail_on_rejects,
 )
-from chargeflow.operators.enrich import attach_province, lookup_table
+from chargeflow.operators.enrich import attach_province
 
 __all__ = [
     "decode_recharge", "decode_payment", "decode_log_lines", "recharge_events",
     "payment_events", "valid_notifications", "valid_requests", "valid_payments",
     "recharge_rejects", "payment_rejects", "distinct_messages", "fail_on_rejects",
-    "attach_province", "lookup_table",
+    "attach_province",
 ]

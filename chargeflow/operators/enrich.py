@@ -6,21 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargeflow.operators.events import UNKNOWN_PROVINCE
-from chargeflow.sources.provinces import bounded_local
-
-
-def lookup_table(dimension: DataFrame) -> DataFrame:
-    """The dimension held as rows and marked for broadcast when its size is proven
-    small; otherwise the dimension itself, and joins with it shuffle instead."""
-    local = bounded_local(dimension)
-    return local if local is not None else dimension
 
 
 def attach_province(events: DataFrame, dimension: DataFrame, code: str = "province_code",
                     strict: bool = False) -> DataFrame:
     """Add ``province``: the name for ``code`` compared exactly, or ``UNKNOWN``.
 
-    The dimension has one row per code, so no event row is multiplied.  A
+    The dimension has one row per code, so no event row is multiplied.  The join
+    carries no hint: Spark broadcasts the dimension if its bytes allow.  A
     missing code is unknown.  In strict mode an unknown code fails the job.
     """
     dim = dimension.select(F.col("code").alias("_dim_code"), F.col("name").alias("_dim_name"))

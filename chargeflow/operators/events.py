@@ -30,6 +30,7 @@ FILE_KEY = ["file_name", "line_no"]
 RECHARGE_FIELDS = ["serviceName", "bussinessRst", "chargefee", "requestId",
                    "receiveNotifyTime", "provinceCode", "orderId"]
 PAYMENT_FIELDS = ["openid", "phoneNum", "money", "date", "lat", "log"]
+PAYMENT_NUMBERS = ["lat", "log"]  # read as JSON numbers; all other fields are text
 
 # Service names that mark a result notification and a recharge request (exact, case-sensitive).
 NOTIFICATION_SERVICE = "reChargeNotifyReq"
@@ -62,7 +63,8 @@ def distinct_messages(df: DataFrame, key: list[str] | None = None) -> DataFrame:
     return df.distinct()
 
 
-def _parsed(df: DataFrame, text: Column, fields: list[str], keep: list[str]) -> DataFrame:
+def _parsed(df: DataFrame, text: Column, fields: list[str], keep: list[str],
+            numbers: list[str] | None = None) -> DataFrame:
     """Project ``keep`` plus the text, parse it once, then flatten the fields.
 
     The decoded rows are observed (row and bad-JSON counts, reported as the
@@ -71,7 +73,7 @@ def _parsed(df: DataFrame, text: Column, fields: list[str], keep: list[str]) ->
     inline the parse into the filter and run it twice per row.
     """
     step = df.select(*keep, text.alias("text"))
-    step = step.select(*keep, "text", parse_object(F.col("text"), fields).alias("_j"))
+    step = step.select(*keep, "text", parse_object(F.col("text"), fields, numbers or []).alias("_j"))
     ok, cols = json_object_fields(F.col("_j"), F.col("text"), fields)
     out = step.select(*keep, "text", ok.alias("parse_ok"), *[c.alias(f) for f, c in cols.items()])
     return out.observe(f"decoded_{uuid.uuid4().hex[:12]}", F.count(F.lit(1)).alias("rows"),
@@ -87,8 +89,9 @@ def decode_recharge(msgs: DataFrame, extra: list[str] | None = None) -> DataFram
 
 
 def decode_payment(msgs: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Envelope plus ``text``, ``parse_ok`` and the payment fields as text (copies kept)."""
-    return _parsed(msgs, utf8_text(F.col("value")), PAYMENT_FIELDS, ENVELOPE_KEEP + list(extra or []))
+    """Envelope plus ``text``, ``parse_ok`` and the payment fields (copies kept); see PAYMENT_NUMBERS."""
+    return _parsed(msgs, utf8_text(F.col("value")), PAYMENT_FIELDS, ENVELOPE_KEEP + list(extra or []),
+                   PAYMENT_NUMBERS)
 
 
 def decode_log_lines(files: DataFrame) -> DataFrame:
@@ -194,20 +197,12 @@ def recharge_rejects(events: DataFrame) -> DataFrame:
 
 
 def payment_events(decoded: DataFrame) -> DataFrame:
-    """Decoded payments with ``amount``, ``reason`` and typed location."""
+    """Decoded payments with ``amount`` and ``reason``."""
     amount = amount_2dp(F.col("money"))
     reason = (F.when(~F.col("parse_ok"), F.lit(BAD_JSON))
               .when(amount.isNull(), F.lit(BAD_AMOUNT))
               .when(F.coalesce(F.length("date"), F.lit(0)) < 10, F.lit(BAD_DATE)))
-    return (decoded.withColumn("amount", amount).withColumn("reason", reason)
-            .withColumn("lat_num", _json_number("lat"))
-            .withColumn("log_num", _json_number("log")))
-
-
-def _json_number(field: str) -> Column:
-    """A field's value as a double when the JSON holds a number there, else null."""
-    quoted = F.col("text").rlike('"' + field + r'"\s*:\s*"')
-    return F.when(F.col(field).isNotNull() & ~quoted, F.col(field).try_cast("double"))
+    return decoded.withColumn("amount", amount).withColumn("reason", reason)
 
 
 def valid_payments(events: DataFrame, ids: list[str] | None = None) -> DataFrame:
@@ -218,8 +213,7 @@ def valid_payments(events: DataFrame, ids: list[str] | None = None) -> DataFrame
         "openid", F.col("phoneNum").alias("phone"), "amount",
         first_chars(F.col("date"), 10).alias("day"),
         first_chars(F.col("date"), 7).alias("month"),
-        F.col("date").alias("date_text"),
-        F.col("lat_num").alias("lat"), F.col("log_num").alias("log"))
+        F.col("date").alias("date_text"), "lat", "log")
 
 
 def payment_rejects(events: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeflow.operators.enrich import attach_province, lookup_table
+from chargeflow.operators.enrich import attach_province
 from chargeflow.operators.events import (
     decode_log_lines, decode_payment, decode_recharge, distinct_messages, payment_events,
     recharge_events, valid_notifications, valid_payments, valid_recharges, valid_requests,
@@ -17,8 +17,6 @@ from chargeflow.sources import landed
 from chargeflow.sources.provinces import province_dimension
 
 
-_LOOKUPS: dict[tuple, DataFrame] = {}
-
 # Columns of the typed views, the same whether decoded here or read from typed tables.
 _IDS = ["topic", "partition", "offset", "timestamp"]
 NOTIFICATION_COLUMNS = _IDS + ["amount", "result_code", "success", "start_ts", "end_ts", "request_id",
@@ -60,8 +58,7 @@ def _typed_dir_for(spark: SparkSession, data_dir: str) -> str | None:
 class Inputs:
     """Lazily built DataFrames over the landed tables in ``data_dir``.
 
-    Nothing is computed until an action runs, except the province lookup,
-    whose size is checked once so it can be broadcast.
+    Nothing is computed until an action runs.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, typed_dir: str | None = None):
@@ -106,17 +103,8 @@ class Inputs:
 
     @cached_property
     def provinces(self) -> DataFrame:
-        """Province dimension, materialised locally when small enough to broadcast.
-
-        The small table is kept for the session, keyed by the list's location,
-        modification time and size, so later reports skip re-reading it and a
-        changed list is read again.
-        """
-        path = landed.table_path(self.data_dir, landed.PROVINCE_LINES_TABLE)
-        key = (self.spark.sparkContext.applicationId, *_file_version(self.spark, path))
-        if key not in _LOOKUPS:
-            _LOOKUPS[key] = lookup_table(province_dimension(self.province_lines))
-        return _LOOKUPS[key]
+        """Province dimension: one current name per code."""
+        return province_dimension(self.province_lines)
 
     def recharge_events(self) -> DataFrame:
         """Every recharge message decoded and checked (copies not removed)."""

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from chargeflow.functions.text import strip_trailing_cr
 from chargeflow.operators import events as ev
-from chargeflow.operators.enrich import lookup_table
 from chargeflow.plans.common import materialize
 from chargeflow.plans.inputs import Inputs
 from chargeflow.session import run_folder
@@ -47,7 +46,7 @@ def saved_offset_resume_read(spark: SparkSession, data_dir: str, group_id: str =
     """Messages of the listed partitions from each saved offset on; unlisted partitions unread."""
     inp = Inputs(spark, data_dir)
     saved = _load_saved_offsets(inp.offset_ledger).where(F.col("group_id") == group_id)
-    saved = lookup_table(saved.select("topic", "partition", "next_offset"))
+    saved = saved.select("topic", "partition", "next_offset")
     msgs = inp.recharge_msgs.select(*MESSAGE_COLS, "timestamp", "value")
     read = msgs.join(saved, ["topic", "partition"]).where(F.col("offset") >= F.col("next_offset"))
     return ev.distinct_messages(read.drop("next_offset"))
@@ -56,28 +55,28 @@ def saved_offset_resume_read(spark: SparkSession, data_dir: str, group_id: str =
 def partition_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per group and partition: saved position, end of the topic and messages still to read.
 
-    One pass over the message keys: each row meets the saved entries of the
-    groups that read its topic (a size-checked broadcast), and one aggregation
-    per (group, topic, partition) gives the end offset and the distinct
-    offsets still pending.  Saved entries of partitions without messages are
-    added from that small aggregate.
+    Each message is counted once, however many groups read its topic: the saved
+    positions of a partition cut it into ranges, messages are counted per range,
+    and a group's pending messages are the ranges from its position on.  A group
+    reads every partition of the topics it has entries for.
     """
     inp = Inputs(spark, data_dir)
-    saved = lookup_table(_load_saved_offsets(inp.offset_ledger).withColumnRenamed("next_offset", "saved_offset"))
-    group_topics = lookup_table(saved.select("group_id", "topic").distinct())
-    keys = ["group_id", "topic", "partition"]
-    rows = (_both_topics(inp).select(*MESSAGE_COLS)
-            .join(group_topics, "topic")
-            .join(saved, keys, "left"))
-    pending = F.when(F.col("saved_offset").isNull() | (F.col("offset") >= F.col("saved_offset")), F.col("offset"))
-    seen = materialize(rows.groupBy(*keys).agg(
-        F.max("saved_offset").alias("saved_offset"), (F.max("offset") + 1).alias("end_offset"),
-        F.countDistinct(pending).alias("pending_messages")))
-    empty = saved.join(seen.select(*keys), keys, "left_anti").select(
-        *keys, "saved_offset", F.lit(None).cast("bigint").alias("end_offset"),
-        F.lit(0).cast("bigint").alias("pending_messages"))
-    return seen.unionByName(empty).select(*keys, "saved_offset", "end_offset",
-                                          F.col("pending_messages").cast("bigint"))
+    saved = _load_saved_offsets(inp.offset_ledger).withColumnRenamed("next_offset", "saved_offset")
+    part = ["topic", "partition"]
+    cuts = saved.groupBy(*part).agg(F.array_sort(F.collect_set("saved_offset")).alias("cuts"))
+    msgs = ev.distinct_messages(_both_topics(inp).select(*MESSAGE_COLS)).join(cuts, part, "left")
+    passed = F.coalesce(F.size(F.filter("cuts", lambda c: c <= F.col("offset"))), F.lit(0))
+    ranges = materialize(msgs.groupBy(*part, F.greatest(passed, F.lit(0)).alias("passed")).agg(
+        F.count(F.lit(1)).alias("messages"), (F.max("offset") + 1).alias("end_offset")))
+    # Groups by partitions of their topics, and saved entries of partitions without messages.
+    read = saved.select("group_id", "topic").distinct().join(ranges.select(*part).distinct(), "topic")
+    entries = (read.unionByName(saved.select("group_id", *part)).distinct()
+               .join(saved, ["group_id", *part], "left").join(cuts, part, "left"))
+    first = F.coalesce(F.array_position("cuts", F.col("saved_offset")), F.lit(0))
+    pending = F.sum(F.when(F.col("passed") >= F.col("first"), F.col("messages")))
+    return (entries.select("group_id", *part, "saved_offset", first.alias("first")).join(ranges, part, "left")
+            .groupBy("group_id", *part, "saved_offset")
+            .agg(F.max("end_offset").alias("end_offset"), F.coalesce(pending, F.lit(0)).alias("pending_messages")))
 
 
 def offset_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:

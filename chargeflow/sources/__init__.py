@@ -2,8 +2,8 @@
 list and the saved read-position ledger."""
 
 from chargeflow.sources.landed import read_table, landed_topic_stream, kafka_topic_stream
-from chargeflow.sources.provinces import province_dimension, bounded_local
+from chargeflow.sources.provinces import province_dimension
 from chargeflow.sources.ledger import load_saved_offsets
 
 __all__ = ["read_table", "landed_topic_stream", "kafka_topic_stream", "province_dimension",
-           "bounded_local", "load_saved_offsets"]
+           "load_saved_offsets"]

@@ -58,6 +58,20 @@ def landed_topic_stream(spark: SparkSession, path: str,
     return reader.parquet(path)
 
 
+def landed_table_stream(spark: SparkSession, data_dir: str, name: str, schema: T.StructType = ENVELOPE_SCHEMA,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """A landed table of ``data_dir`` streamed where it lies, be it one file or a growing folder."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if files.getFileStatus(path).isDirectory():
+        return reader.parquet(table_path(data_dir, name))
+    # A file stream watches folders, so a table of one file is picked by its name.
+    return reader.option("pathGlobFilter", path.getName()).parquet(data_dir)
+
+
 def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topics: str,
                        starting_offsets: str = "earliest",
                        max_offsets_per_trigger: int | None = None,

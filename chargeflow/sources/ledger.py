@@ -41,17 +41,14 @@ def ledger_fields(next_offsets: DataFrame, group_id: str) -> DataFrame:
         "topic", "partition", "next_offset")
 
 
-def kafka_start_options(saved: DataFrame, group_id: str, max_entries: int = 100_000) -> tuple[str, str]:
+def kafka_start_options(saved: DataFrame, group_id: str) -> tuple[str, str]:
     """``(assign, startingOffsets)`` JSON for a Kafka reader resuming a group's saved positions.
 
     Only listed partitions are read, each from its saved offset.  The ledger
-    of one group has one entry per partition, a bounded handful of rows, which
-    are read with a cap before building the options.
+    of one group has one entry per partition, and Kafka takes them all as one option.
     """
     rows = (saved.where(F.col("group_id") == group_id).select("topic", "partition", "next_offset")
-            .limit(max_entries + 1).collect())
-    if len(rows) > max_entries:
-        raise ValueError("ledger of the group is larger than a read-position list can be")
+            .collect())
     assign: dict[str, list[int]] = {}
     offsets: dict[str, dict[str, int]] = {}
     for r in rows:

@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The list holds a few dozen provinces; anything far larger is not a lookup
-# table and is joined without broadcasting.
-MAX_BROADCAST_ROWS = 100_000
-
 
 def province_lines_from_text(spark: SparkSession, path: str) -> DataFrame:
     """Read a ``code name`` text file as numbered ``(line_no, line)`` rows."""
@@ -31,16 +27,3 @@ def province_dimension(lines: DataFrame) -> DataFrame:
               .where(F.size("tok") >= 2)
               .select(F.col("tok")[0].alias("code"), F.col("tok")[1].alias("name"), "line_no"))
     return parsed.groupBy("code").agg(F.max_by("name", "line_no").alias("name"))
-
-
-def bounded_local(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
-    """``df`` held as driver-side rows, marked for broadcast, if it has at most ``max_rows`` rows.
-
-    Reading at most ``max_rows + 1`` rows proves the bound, so the broadcast
-    hint is safe; every join and every streaming micro-batch reuses the rows
-    without re-reading the source.  Returns None when the table is larger.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return None
-    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
