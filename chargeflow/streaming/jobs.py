@@ -1,9 +1,11 @@
 """Structured Streaming jobs of the service.
 
-Each job reads a topic as a stream of landed envelope files (or Kafka, see
-:func:`chargeflow.sources.landed.kafka_topic_stream`), decodes and validates
+Each job reads a topic as a stream, by default the landed table where it lies,
+or any stream with the envelope's columns given as ``source`` (such as
+:func:`chargeflow.sources.landed.kafka_topic_stream`).  It decodes and validates
 with the same transforms as the batch reports, and keeps results in
-replay-safe sinks:
+replay-safe sinks.  A job given the folder of an earlier run (``StreamRun``)
+goes on where that run stopped:
 
 * one query decodes, checks, deduplicates and labels every message once and
   lands typed event rows in an exactly-once file sink;
@@ -11,9 +13,9 @@ replay-safe sinks:
   mode; every micro-batch writes the absolute totals of the keys it changed
   (:class:`KeyedTable`);
 * rejects and the consumption ledger are written by another query on the
-  typed events; every output has its own checkpoint;
-* ``trigger(availableNow=True)`` drains a backlog and stops, which is how a
-  backfill or a test runs; a live deployment uses ``processingTime``.
+  typed events, after the metrics; every output has its own checkpoint;
+* the default trigger drains a backlog and stops; with ``LIVE_TRIGGER`` the
+  queries keep running side by side and the job returns at once.
 
 Copies of a message (same topic, partition and offset) are removed with
 streaming deduplication, whose state lives in the RocksDB state store.
@@ -22,7 +24,7 @@ streaming deduplication, whose state lives in the RocksDB state store.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +43,7 @@ from chargeflow.sources import landed
 from chargeflow.sources.ledger import ledger_fields
 from chargeflow.streaming.sinks import AppendTable, KeyedTable, KeyValueHashes
 
-TRIGGER_SECONDS = 3  # micro-batch interval of the live jobs
+LIVE_TRIGGER = {"processingTime": "3 seconds"}  # micro-batch interval of the live jobs
 
 REJECT_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
@@ -53,34 +55,20 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("next_offset", T.LongType())])
 
 
-# ------------------------------------------------------------------ landing
-
-def land_in_chunks(df: DataFrame, path: str, time_col: str = "timestamp", chunks: int = 4) -> str:
-    """Replay a landed table into ``path`` as ``chunks`` files in arrival order.
-
-    Each chunk is appended by its own write as one file, so file modification
-    times follow arrival time and a file stream reading one file per trigger
-    takes one chunk per micro-batch, in that order.  This is a backfill and
-    test tool; a live job reads the topic itself.
-    """
-    secs = F.unix_seconds(F.col(time_col))
-    lo, hi = df.agg(F.min(secs), F.max(secs)).first()
-    if lo is None:
-        df.limit(0).write.mode("append").parquet(path)
-        return path
-    width = max(1, (hi - lo + 1) // chunks + 1)
-    tagged = df.withColumn("_chunk", F.floor((secs - F.lit(lo)) / F.lit(width)))
-    for i in range(chunks):
-        tagged.where(F.col("_chunk") == i).drop("_chunk").coalesce(1).write.mode("append").parquet(path)
-    return path
-
-
 # ------------------------------------------------------------------ running
 
 @dataclass
 class StreamRun:
-    """Folders of one job run: its checkpoints and its sinks."""
+    """One run of a job: the folder of its checkpoints and sinks, and when its queries fire.
+
+    ``trigger`` is what a stream writer's ``trigger`` takes.  Stateful queries
+    keep their number of state partitions for the life of a checkpoint;
+    ``state_partitions`` sets it, otherwise it is the session's
+    ``spark.sql.shuffle.partitions``.
+    """
     root: str
+    trigger: dict = field(default_factory=lambda: {"availableNow": True})
+    state_partitions: int | None = None
     queries: list = field(default_factory=list)
 
     def checkpoint(self, name: str) -> str:
@@ -90,53 +78,77 @@ class StreamRun:
         return os.path.join(self.root, "tables", name)
 
 
-def start_query(writer, spark: SparkSession):
-    """Start a streaming query with about one state partition per core.
+def new_run(spark: SparkSession, name: str) -> StreamRun:
+    """A run in a new folder under the checkpoint root."""
+    return StreamRun(run_folder(spark, name))
 
-    Stateful operators keep ``spark.sql.shuffle.partitions`` partitions of
-    state for the life of a checkpoint and adaptive execution does not
-    coalesce them, so a default sized for batch shuffles (200) makes every
-    micro-batch open hundreds of tiny state stores.  The query starts with
-    one partition per core, at most the session's setting; the query keeps
-    its own copy of the setting and the session's value is restored.
-    """
+
+def start_query(writer, spark: SparkSession, run: StreamRun):
+    """Start a streaming query of ``run``; the session's own settings stay as they are."""
     key = "spark.sql.shuffle.partitions"
     previous = spark.conf.get(key)
-    wanted = min(int(previous), max(8, spark.sparkContext.defaultParallelism))
-    spark.conf.set(key, str(wanted))
+    spark.conf.set(key, str(run.state_partitions or previous))
     try:
-        return writer.start()
+        query = writer.trigger(**run.trigger).start()
     finally:
         spark.conf.set(key, previous)
+    run.queries.append(query)
+    return query
 
 
 def start_batches(df: DataFrame, run: StreamRun, name: str,
-                  handler: Callable[[DataFrame, int], None], output_mode: str = "append",
-                  available_now: bool = True):
+                  handler: Callable[[DataFrame, int], None], output_mode: str = "append"):
     """Start one streaming query whose micro-batches go to ``handler`` (own checkpoint)."""
     w = (df.writeStream.outputMode(output_mode).option("checkpointLocation", run.checkpoint(name))
          .foreachBatch(handler).queryName(f"{name}_{os.path.basename(run.root)}".replace("-", "_")))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=f"{TRIGGER_SECONDS} seconds")
-    q = start_query(w, df.sparkSession)
-    run.queries.append(q)
-    return q
+    return start_query(w, df.sparkSession, run)
 
 
 def await_all(run: StreamRun) -> None:
+    """Wait for the queries started so far, unless they run until they are stopped."""
+    if "processingTime" in run.trigger:
+        return
     for q in run.queries:
         q.awaitTermination()
     run.queries.clear()
 
 
+def kept(handler: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """``handler`` for several writes of one micro-batch, which is computed once."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+    return handle
+
+
+def land_in_order(df: DataFrame, path: str, slices: int, time_col: str = "timestamp") -> Iterator[int]:
+    """Append a landed table to ``path`` in ``slices`` steps of equal arrival time.
+
+    Yields after each step, so that a caller can run a job on what has arrived so far.
+    """
+    secs = F.unix_seconds(F.col(time_col))
+    lo, hi = df.agg(F.min(secs), F.max(secs)).first()
+    lo, hi = (lo, hi) if lo is not None else (0, 0)
+    width = (hi - lo) // slices + 1
+    for i in range(slices):
+        df.where(F.floor((secs - F.lit(lo)) / F.lit(width)) == i).write.mode("append").parquet(path)
+        yield i
+
+
 # ----------------------------------------------------------- shared outputs
 
-def start_rejects_and_ledger(events: DataFrame, run: StreamRun, group_id: str = "group01",
-                             available_now: bool = True):
+def start_rejects_and_ledger(events: DataFrame, run: StreamRun, group_id: str = "group01"):
     """Query on the typed event stream: rejects with reasons, then the next offsets.
 
-    Within each batch the rejects are written first and the ledger after, so a
-    saved position never runs ahead of stored results of that batch.
+    Waits for the metrics first, and writes a batch's rejects before its
+    positions, so a saved position never runs ahead of stored results.  In a
+    live run positions follow the typed events, which are stored by then and
+    from which every metric resumes.
     """
+    await_all(run)
     rejects = AppendTable(run.sink("rejects"), REJECT_SCHEMA)
     ledger = KeyedTable(run.sink("ledger"), ["group_id", "field"], LEDGER_SCHEMA)
 
@@ -145,7 +157,7 @@ def start_rejects_and_ledger(events: DataFrame, run: StreamRun, group_id: str =
         nxt = batch.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
         ledger.upsert(ledger_fields(nxt, group_id), batch_id)
 
-    start_batches(events, run, "rejects_ledger", handle, available_now=available_now)
+    start_batches(events, run, "rejects_ledger", kept(handle))
     return rejects, ledger
 
 
@@ -155,30 +167,22 @@ def read_ledger(spark: SparkSession, ledger: KeyedTable) -> DataFrame:
         F.max("next_offset").alias("next_offset"))
 
 
-def start_keyed(agg: DataFrame, run: StreamRun, name: str, keys: list[str],
-                available_now: bool = True) -> KeyedTable:
+def start_keyed(agg: DataFrame, run: StreamRun, name: str, keys: list[str]) -> KeyedTable:
     """Stream an aggregate in update mode into a keyed table of absolute totals."""
     table = KeyedTable(run.sink(name), keys, agg.schema)
-    start_batches(agg, run, name, lambda df, bid: table.upsert(df, bid), "update", available_now)
+    start_batches(agg, run, name, lambda df, bid: table.upsert(df, bid), "update")
     return table
 
 
 def start_hash(agg: DataFrame, run: StreamRun, name: str,
-               to_fields: Callable[[DataFrame], DataFrame], hashes: KeyValueHashes,
-               available_now: bool = True) -> None:
+               to_fields: Callable[[DataFrame], DataFrame], hashes: KeyValueHashes) -> None:
     """Stream an aggregate in update mode into key-value hash fields (absolute values)."""
-    start_batches(agg, run, name, lambda df, bid: hashes.upsert(to_fields(df), bid), "update",
-                  available_now)
+    start_batches(agg, run, name, lambda df, bid: hashes.upsert(to_fields(df), bid), "update")
 
 
-def landed_stream(spark: SparkSession, path: str, max_files: int | None = 1) -> DataFrame:
-    """Landed envelope files under ``path`` as a stream, one file per micro-batch by default."""
-    return landed.landed_topic_stream(spark, path, max_files)
-
-
-def _land_recharge(spark: SparkSession, data_dir: str, run: StreamRun, chunks: int = 4) -> str:
-    return land_in_chunks(Inputs(spark, data_dir).table(landed.RECHARGE_TABLE),
-                          os.path.join(run.root, "landing"), chunks=chunks)
+def recharge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed recharge topic as a stream."""
+    return landed.landed_table_stream(spark, data_dir, landed.RECHARGE_TABLE)
 
 
 def recharge_event_rows(raw: DataFrame, provinces: DataFrame | None = None,
@@ -216,32 +220,28 @@ def counted_notifications(events: DataFrame) -> DataFrame:
     return events.where(F.col("parse_ok") & (F.col("kind") == "notification") & F.col("amount").isNotNull())
 
 
-def land_recharge_events(spark: SparkSession, path: str, run: StreamRun,
+def land_recharge_events(source: DataFrame, run: StreamRun,
                          provinces: DataFrame | None = None) -> Callable[[], DataFrame]:
-    """Start the query that lands typed recharge events once; returns a maker of streams over them."""
-    rows = recharge_event_rows(landed_stream(spark, path), provinces)
-    typed_path = land_typed(rows, run, "events")
-    return lambda: typed_stream(spark, typed_path, rows.schema)
+    """Land typed recharge events of ``source`` once; returns a maker of streams over them."""
+    return land_typed(recharge_event_rows(source, provinces), run, "events")
 
 
 # --------------------------------------------------------------------- jobs
 
-def notify_hourly_amount_job(spark: SparkSession, data_dir: str, chunks: int = 4) -> DataFrame:
+def notify_hourly_amount_job(spark: SparkSession, data_dir: str, run: StreamRun | None = None,
+                             source: DataFrame | None = None) -> DataFrame:
     """Running notification amount per start hour, kept in a keyed result table."""
-    run = StreamRun(run_folder(spark, "notify-hourly"))
-    path = _land_recharge(spark, data_dir, run, chunks)
-    table = run_notify_hourly(spark, path, run)
-    return table.read(spark)
+    run = run or new_run(spark, "notify-hourly")
+    return run_notify_hourly(source or recharge_stream(spark, data_dir), run).read(spark)
 
 
-def run_notify_hourly(spark: SparkSession, path: str, run: StreamRun) -> KeyedTable:
-    """Run (or resume) the hourly-amount job over the landed files in ``path``.
+def run_notify_hourly(source: DataFrame, run: StreamRun) -> KeyedTable:
+    """Run (or resume) the hourly-amount job over the messages of ``source``.
 
     One query lands typed events; the hourly totals and the rejects/ledger
     queries stream from them, so each payload is parsed once.
     """
-    events = land_recharge_events(spark, path, run)
-    await_all(run)  # with a live trigger the queries below run alongside instead
+    events = land_recharge_events(source, run)
     table = start_keyed(rc.amount_by_hour_of(valid_of(events(), "notification")), run, "hourly_amount",
                         ["hour"])
     start_rejects_and_ledger(events(), run)
@@ -249,13 +249,11 @@ def run_notify_hourly(spark: SparkSession, path: str, run: StreamRun) -> KeyedTa
     return table
 
 
-def request_minute_totals_job(spark: SparkSession, data_dir: str, chunks: int = 4) -> DataFrame:
+def request_minute_totals_job(spark: SparkSession, data_dir: str, run: StreamRun | None = None,
+                              source: DataFrame | None = None) -> DataFrame:
     """Amount and successes of valid requests per province and minute."""
-    inp = Inputs(spark, data_dir)
-    run = StreamRun(run_folder(spark, "request-minute"))
-    path = _land_recharge(spark, data_dir, run, chunks)
-    events = land_recharge_events(spark, path, run, inp.provinces)  # province list loaded once
-    await_all(run)
+    run = run or new_run(spark, "request-minute")
+    events = land_recharge_events(source or recharge_stream(spark, data_dir), run, Inputs(spark, data_dir).provinces)
     table = start_keyed(rc.requests_by_province_minute_of(valid_of(events(), "request")), run,
                         "province_minute", ["province", "minute"])
     start_rejects_and_ledger(events(), run)
@@ -291,12 +289,11 @@ def overview_fields() -> dict[str, F.Column]:
             "time": money_text(F.col("total_duration_s"), 3)}
 
 
-def recharge_running_totals_job(spark: SparkSession, data_dir: str, chunks: int = 4) -> DataFrame:
+def recharge_running_totals_job(spark: SparkSession, data_dir: str, run: StreamRun | None = None,
+                                source: DataFrame | None = None) -> DataFrame:
     """Count, amount and successes of notifications over the whole topic, as one record."""
-    run = StreamRun(run_folder(spark, "running-totals"))
-    path = _land_recharge(spark, data_dir, run, chunks)
-    events = land_recharge_events(spark, path, run)
-    await_all(run)
+    run = run or new_run(spark, "running-totals")
+    events = land_recharge_events(source or recharge_stream(spark, data_dir), run)
     hashes = KeyValueHashes(run.sink("hashes"))
     start_hash(rc.totals_of(counted_notifications(events())), run, "running_totals",
                _hash_fields(RUNNING_TOTALS_HASH, running_totals_fields()), hashes)
@@ -329,17 +326,15 @@ def payment_event_rows(raw: DataFrame, dedup: bool = True) -> DataFrame:
     return ev.distinct_messages(rows) if dedup else rows
 
 
-def payment_daily_totals_job(spark: SparkSession, data_dir: str, chunks: int = 4) -> DataFrame:
+def payment_daily_totals_job(spark: SparkSession, data_dir: str, run: StreamRun | None = None,
+                             source: DataFrame | None = None) -> DataFrame:
     """Payment amount per day in a key-value hash, plus a month-and-phone side hash."""
-    run = StreamRun(run_folder(spark, "payment-daily"))
-    path = land_in_chunks(Inputs(spark, data_dir).table(landed.PAYMENT_TABLE),
-                          os.path.join(run.root, "landing"), chunks=chunks)
-    rows = payment_event_rows(landed_stream(spark, path))
-    typed_path = land_typed(rows, run, "events")
-    await_all(run)  # with a live trigger the queries below run alongside instead
+    run = run or new_run(spark, "payment-daily")
+    source = source or landed.landed_table_stream(spark, data_dir, landed.PAYMENT_TABLE)
+    events = land_typed(payment_event_rows(source), run, "events")
 
     def payments():
-        return typed_stream(spark, typed_path, rows.schema).where(F.col("reason").isNull())
+        return events().where(F.col("reason").isNull())
 
     hashes_day = KeyValueHashes(run.sink("hash_day"))
     hashes_mp = KeyValueHashes(run.sink("hash_month_phone"))
@@ -349,21 +344,20 @@ def payment_daily_totals_job(spark: SparkSession, data_dir: str, chunks: int = 4
     start_hash(pay.payments_by_month_phone_of(payments()), run, "month_phone_totals", lambda df: df.select(
         F.lit(MONTH_PHONE_HASH).alias("hash"), _month_phone_field(df).alias("field"),
         money_text(F.col("total_amount")).alias("value")), hashes_mp)
-    start_rejects_and_ledger(typed_stream(spark, typed_path, rows.schema), run, group_id="paystats")
+    start_rejects_and_ledger(events(), run, group_id="paystats")
     await_all(run)
     return hashes_day.read(spark).select(F.col("field").alias("day"),
                                          F.col("value").cast("double").alias("total_amount"))
 
 
-def topic_console_print_job(spark: SparkSession, data_dir: str, chunks: int = 4,
-                            echo: bool = True) -> DataFrame:
+def topic_console_print_job(spark: SparkSession, data_dir: str, run: StreamRun | None = None,
+                            source: DataFrame | None = None, echo: bool = True) -> DataFrame:
     """Every message value as text, printed in full by the tasks and kept in a table."""
-    run = StreamRun(run_folder(spark, "console-print"))
-    path = _land_recharge(spark, data_dir, run, chunks)
+    run = run or new_run(spark, "console-print")
     schema = T.StructType([T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
                            T.StructField("offset", T.LongType()), T.StructField("text", T.StringType())])
     table = AppendTable(run.sink("printed"), schema)
-    rows = ev.distinct_messages(landed_stream(spark, path).select(
+    rows = ev.distinct_messages((source or recharge_stream(spark, data_dir)).select(
         "topic", "partition", "offset", utf8_text(F.col("value")).alias("text")))
 
     def print_rows(rows) -> None:  # defined here, so that it is sent to workers by value
@@ -375,42 +369,41 @@ def topic_console_print_job(spark: SparkSession, data_dir: str, chunks: int = 4,
             batch.foreachPartition(print_rows)  # printed where the rows are, untruncated
         table.append(batch, batch_id)
 
-    start_batches(rows, run, "console", handle)
+    start_batches(rows, run, "console", kept(handle))
     await_all(run)
     return table.read(spark)
 
 
-def land_typed(rows: DataFrame, run: StreamRun, name: str, available_now: bool = True) -> str:
+def land_typed(rows: DataFrame, run: StreamRun, name: str) -> Callable[[], DataFrame]:
     """Stream typed rows into a Parquet file sink (exactly once, its own checkpoint).
 
-    Several metrics then read the typed table as a stream, so each payload is
-    parsed, checked, deduplicated and labelled once, not once per metric.
-    Readers only see files the sink has committed.
+    Returns a maker of streams over the typed table, so several metrics share
+    rows that were parsed, checked, deduplicated and labelled once.  Readers
+    only see files the sink has committed.  A run that drains a backlog waits
+    here until all of it is typed.
     """
-    path = run.sink(name)
-    w = (rows.writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", run.checkpoint(name)).option("path", path))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=f"{TRIGGER_SECONDS} seconds")
-    run.queries.append(start_query(w, rows.sparkSession))
-    return path
-
-
-def typed_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.readStream.schema(schema).parquet(path)
+    path, spark = run.sink(name), rows.sparkSession
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    # Readers may start before the first file is there, but not before the folder is.
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+    start_query(rows.writeStream.format("parquet").outputMode("append")
+                .option("checkpointLocation", run.checkpoint(name)).option("path", path), spark, run)
+    await_all(run)
+    return lambda: spark.readStream.schema(rows.schema).parquet(path)
 
 
-def notification_metrics_job(spark: SparkSession, data_dir: str, chunks: int = 4) -> DataFrame:
+def notification_metrics_job(spark: SparkSession, data_dir: str, run: StreamRun | None = None,
+                             source: DataFrame | None = None) -> DataFrame:
     """The notification job with all four metrics: one stream, one checkpoint per output."""
-    outputs = run_notification_metrics(spark, data_dir, chunks)
+    outputs = run_notification_metrics(spark, data_dir, run, source)
     return outputs["success_rate_by_province"]
 
 
-def run_notification_metrics(spark: SparkSession, data_dir: str, chunks: int = 4) -> dict[str, DataFrame]:
+def run_notification_metrics(spark: SparkSession, data_dir: str, run: StreamRun | None = None,
+                             source: DataFrame | None = None) -> dict[str, DataFrame]:
     inp = Inputs(spark, data_dir)
-    run = StreamRun(run_folder(spark, "notification-metrics"))
-    path = _land_recharge(spark, data_dir, run, chunks)
-    events = land_recharge_events(spark, path, run, inp.provinces)
-    await_all(run)  # with a live trigger the metric queries below run alongside instead
+    run = run or new_run(spark, "notification-metrics")
+    events = land_recharge_events(source or recharge_stream(spark, data_dir), run, inp.provinces)
     hashes = KeyValueHashes(run.sink("hashes"))
 
     def notes():
@@ -427,17 +420,17 @@ def run_notification_metrics(spark: SparkSession, data_dir: str, chunks: int = 4
             "rejects": rejects.read(spark)}
 
 
-def request_metrics_job(spark: SparkSession, data_dir: str, chunks: int = 4) -> DataFrame:
+def request_metrics_job(spark: SparkSession, data_dir: str, run: StreamRun | None = None,
+                        source: DataFrame | None = None) -> DataFrame:
     """The request job with both metrics: failure rates and province-minute totals."""
-    return run_request_metrics(spark, data_dir, chunks)["request_failure_rate_by_province"]
+    return run_request_metrics(spark, data_dir, run, source)["request_failure_rate_by_province"]
 
 
-def run_request_metrics(spark: SparkSession, data_dir: str, chunks: int = 4) -> dict[str, DataFrame]:
+def run_request_metrics(spark: SparkSession, data_dir: str, run: StreamRun | None = None,
+                        source: DataFrame | None = None) -> dict[str, DataFrame]:
     inp = Inputs(spark, data_dir)
-    run = StreamRun(run_folder(spark, "request-metrics"))
-    path = _land_recharge(spark, data_dir, run, chunks)
-    events = land_recharge_events(spark, path, run, inp.provinces)
-    await_all(run)
+    run = run or new_run(spark, "request-metrics")
+    events = land_recharge_events(source or recharge_stream(spark, data_dir), run, inp.provinces)
 
     def reqs():
         return valid_of(events(), "request")
@@ -459,68 +452,59 @@ def resume_after_stop(spark: SparkSession, data_dir: str,
     rest land afterwards and the second run resumes from the same checkpoint.
     """
     msgs = Inputs(spark, data_dir).table(landed.RECHARGE_TABLE)
-    run = StreamRun(run_folder(spark, "resume"))
+    run = new_run(spark, "resume")
     path = os.path.join(run.root, "landing")
     cut = F.to_timestamp(F.lit(stop_at))
-    land_in_chunks(msgs.where(F.col("timestamp") < cut), path, chunks=2)
-    run_notify_hourly(spark, path, run)
-    land_in_chunks(msgs.where(F.col("timestamp") >= cut), path, chunks=2)
-    table = run_notify_hourly(spark, path, run)
+    for arrived in (F.col("timestamp") < cut, F.col("timestamp") >= cut):
+        msgs.where(arrived).write.mode("append").parquet(path)
+        table = run_notify_hourly(landed.landed_topic_stream(spark, path), run)
     return table.read(spark)
 
 
-def file_landing_ingest(spark: SparkSession, data_dir: str, files_per_batch: int = 30) -> DataFrame:
-    """Typed notification rows from recharge log files as they land, a few files per batch.
+FILE_NOTIFICATION_COLUMNS = ["file_name", "line_no", "amount", "result_code", "success", "start_ts", "end_ts",
+                             "duration_ms", "hour", "province_code", "province"]
+FILE_REJECT_SCHEMA = T.StructType([*landed.LOG_FILE_SCHEMA.fields[:2], T.StructField("reason", T.StringType())])
+
+
+def file_landing_ingest(spark: SparkSession, data_dir: str, run: StreamRun | None = None,
+                        source: DataFrame | None = None) -> DataFrame:
+    """Typed notification rows from the lines of recharge log files as they land.
 
-    The archived lines are first written back as text log files (one per source
-    file) into a landing folder; the stream takes at most ``files_per_batch``
-    new files per micro-batch and reads each file's exact bytes.
+    ``source`` is a stream of numbered lines (file_name, line_no, line), by
+    default the landed table; lines that cannot be used go to a rejects table.
     """
-    inp = Inputs(spark, data_dir)
-    run = StreamRun(run_folder(spark, "file-ingest"))
-    path = os.path.join(run.root, "landing")
-    files = inp.table(landed.RECHARGE_FILES_TABLE)
-    landed.write_log_files(files, path)
-    stream = landed.log_lines_from_text(spark, path, streaming=True, max_files_per_trigger=files_per_batch)
-    stream = stream.withColumn("file_name", landed.source_name(F.col("file_name")))
-    provinces = inp.provinces
-    out_cols = ["file_name", "line_no", "amount", "result_code", "success", "start_ts", "end_ts",
-                "duration_ms", "hour", "province_code", "province"]
-    reject_schema = T.StructType([T.StructField("file_name", T.StringType()),
-                                  T.StructField("line_no", T.LongType()),
-                                  T.StructField("reason", T.StringType())])
-    rejects = AppendTable(run.sink("rejects"), reject_schema)
-    holder: dict[str, AppendTable] = {}
+    run = run or new_run(spark, "file-ingest")
+    source = source or landed.landed_table_stream(
+        spark, data_dir, landed.RECHARGE_FILES_TABLE, landed.LOG_FILE_SCHEMA)
+    provinces = Inputs(spark, data_dir).provinces
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        events = ev.recharge_events(ev.decode_log_lines(batch))
-        typed = attach_province(ev.valid_notifications(events, ids=["file_name", "line_no"]),
-                                provinces).select(*out_cols)
-        table = holder.setdefault("typed", AppendTable(run.sink("notifications"), typed.schema))
-        table.append(typed, batch_id)
-        rejects.append(events.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason"),
-                       batch_id)
-
-    start_batches(stream, run, "file_ingest", handle)
+    def typed(events: DataFrame) -> DataFrame:
+        rows = ev.valid_notifications(events, ids=["file_name", "line_no"])
+        return attach_province(rows, provinces).select(*FILE_NOTIFICATION_COLUMNS)
+
+    no_lines = spark.createDataFrame([], landed.LOG_FILE_SCHEMA)
+    table = AppendTable(run.sink("notifications"), typed(ev.recharge_events(ev.decode_log_lines(no_lines))).schema)
+    rejects = AppendTable(run.sink("rejects"), FILE_REJECT_SCHEMA)
+
+    def handle(events: DataFrame, batch_id: int) -> None:
+        table.append(typed(events), batch_id)
+        rejects.append(events.where(F.col("reason").isNotNull()), batch_id)
+
+    start_batches(ev.recharge_events(ev.decode_log_lines(source)), run, "file_ingest", kept(handle))
     await_all(run)
-    if "typed" not in holder:
-        empty = attach_province(ev.valid_notifications(
-            ev.recharge_events(ev.decode_log_lines(files.limit(0))), ids=["file_name", "line_no"]), provinces)
-        return empty.select(*out_cols)
-    return holder["typed"].read(spark)
+    return table.read(spark)
 
 
-def sliding_failure_rate(spark: SparkSession, data_dir: str, chunks: int = 4) -> DataFrame:
+def sliding_failure_rate(spark: SparkSession, data_dir: str, run: StreamRun | None = None,
+                         source: DataFrame | None = None) -> DataFrame:
     """Failure rate per province over 10-minute windows sliding every minute.
 
     Windows are keyed by request start time; late messages keep updating their
     windows (no watermark), and every micro-batch upserts the changed windows.
     """
     inp = Inputs(spark, data_dir)
-    run = StreamRun(run_folder(spark, "sliding-failure"))
-    path = _land_recharge(spark, data_dir, run, chunks)
-    events = land_recharge_events(spark, path, run, inp.provinces)
-    await_all(run)
+    run = run or new_run(spark, "sliding-failure")
+    events = land_recharge_events(source or recharge_stream(spark, data_dir), run, inp.provinces)
     n = valid_of(events(), "notification")
     table = start_keyed(sliding_failure_rate_of(n), run, "sliding", ["province", "window_start"])
     await_all(run)
@@ -537,18 +521,25 @@ def sliding_failure_rate_of(notifications: DataFrame) -> DataFrame:
 
 
 def watermarked_amount_by_hour(spark: SparkSession, data_dir: str, lateness: str = "2 hours",
-                               chunks: int = 12) -> DataFrame:
+                               slices: int = 12) -> DataFrame:
     """Hourly notification amounts that close once the watermark passes the hour.
 
     Event time is the request start; an hour is emitted (append mode) when
     the watermark, the latest start seen minus ``lateness``, passes its end,
     and notifications for hours already closed are dropped.  State stays
-    bounded by the open hours.
+    bounded by the open hours.  The landed topic is replayed in arrival order,
+    in ``slices`` steps, since lateness is measured between micro-batches.
     """
-    run = StreamRun(run_folder(spark, "watermarked-hourly"))
-    path = _land_recharge(spark, data_dir, run, chunks)
-    raw = landed_stream(spark, path)
-    n = ev.valid_notifications(ev.recharge_events(ev.decode_recharge(raw))).where(F.col("start_ts").isNotNull())
+    run = new_run(spark, "watermarked-hourly")
+    path = os.path.join(run.root, "landing")
+    for _ in land_in_order(Inputs(spark, data_dir).table(landed.RECHARGE_TABLE), path, slices):
+        table = run_watermarked_hours(landed.landed_topic_stream(spark, path), run, lateness)
+    return table.read(spark)
+
+
+def run_watermarked_hours(source: DataFrame, run: StreamRun, lateness: str) -> AppendTable:
+    """Run (or resume) the job that emits each hour's amount once, when the hour closes."""
+    n = ev.valid_notifications(ev.recharge_events(ev.decode_recharge(source))).where(F.col("start_ts").isNotNull())
     # Copies share their start time, so deduplication needs state only while an hour is open.
     n = n.withWatermark("start_ts", lateness).dropDuplicatesWithinWatermark(ev.MESSAGE_KEY)
     agg = (n
@@ -560,4 +551,4 @@ def watermarked_amount_by_hour(spark: SparkSession, data_dir: str, lateness: str
     table = AppendTable(run.sink("closed_hours"), out.schema)
     start_batches(out, run, "closed_hours", lambda df, bid: table.append(df, bid), "append")
     await_all(run)
-    return table.read(spark)
+    return table
