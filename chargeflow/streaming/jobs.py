@@ -521,7 +521,7 @@ def sliding_failure_rate_of(notifications: DataFrame) -> DataFrame:
 
 
 def watermarked_amount_by_hour(spark: SparkSession, data_dir: str, lateness: str = "2 hours",
-                               slices: int = 12) -> DataFrame:
+                               slices: int = 6) -> DataFrame:
     """Hourly notification amounts that close once the watermark passes the hour.
 
     Event time is the request start; an hour is emitted (append mode) when
