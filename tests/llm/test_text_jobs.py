@@ -61,14 +61,36 @@ def shingles(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicates(spark, texts):
-    sets = [shingles(t) for t in texts]
-    group = list(range(len(texts)))
+def near_groups(sets, percent):
+    """The smallest member of each set's group, by comparing all pairs."""
+    group = list(range(len(sets)))
     for i, a in enumerate(sets):
         for j in range(i):
-            if a and sets[j] and 100 * len(a & sets[j]) >= 85 * len(a | sets[j]):
+            if a and sets[j] and 100 * len(a & sets[j]) >= percent * len(a | sets[j]):
                 old, new = max(group[i], group[j]), min(group[i], group[j])
                 group = [new if g == old else g for g in group]
+    return group
+
+
+def test_near_duplicates_within_a_template(spark, monkeypatch):
+    """Made-up texts of one long template, 82 % alike, of which some pairs also share own words."""
+    rng = random.Random(6)
+    own = [[f"own{i}-{k}" for k in range(40)] for i in range(400)]
+    for i in range(0, 120, 2):
+        own[i + 1][:14] = own[i][:14]
+    rng.shuffle(own)
+    texts = [" ".join([f"word{k}" for k in range(400)] + words) for words in own]
+    expected = near_groups([shingles(t) for t in texts], 85)
+    assert len(set(expected)) == 340
+    for block in (near_duplicates.BLOCK_SHINGLES, 60_000):
+        monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block)
+        found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(documents(spark, texts)).collect()}
+        assert [found[i] for i in range(len(texts))] == expected
+
+
+def test_near_duplicates(spark, texts):
+    sets = [shingles(t) for t in texts]
+    group = near_groups(sets, 85)
     docs = documents(spark, texts)
     found = {r.doc_id: r for r in near_duplicates.near_duplicates(docs).collect()}
     assert [found[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
