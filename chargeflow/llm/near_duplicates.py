@@ -17,10 +17,10 @@ from chargeflow.plans.common import materialize
 # Two collections of PARTS keys, each key made of ROWS MinHash values.  Every
 # pair of one key from either collection names a table: 64 tables of 6 values
 # from 48 MinHash values, where plain banding would need 384.  Texts with a
-# similarity of 0.85 share a table with a probability of 0.999.
+# similarity of 0.85 share a table with a probability of 0.999, those with one
+# of 0.8 with a probability of 0.994.
 PARTS = 8
 ROWS = 3
-SIMILAR_PERCENT = 85
 
 # Sets that are compared with each other in one task have about so many shingles
 # on either side, where a set counts for SET_COST more than it has.
@@ -214,11 +214,11 @@ def remaining_links(grouped: DataFrame, distinct: DataFrame, groups: DataFrame,
     return placed.join(sets, "rep").groupBy(*by, "low", "high").applyInArrow(compare, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int) -> DataFrame:
     """For every row of ``docs`` (doc_id, text): its group of near-duplicate texts.
 
-    Texts are linked when their sets of five-word shingles overlap by 85 % or
-    more; a group is all that can be reached over links.  Texts with equal
+    Texts are linked when their sets of five-word shingles overlap by ``percent``
+    or more; a group is all that can be reached over links.  Texts with equal
     sets are linked at once and go on as one set, so large groups of copies
     cost no more than one text.
 
@@ -234,8 +234,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                 .agg(F.min("doc_id").alias("rep"), F.first("keys").alias("keys")))
     distinct = materialize(distinct)
     grouped = meetings(distinct)
-    groups = connected_components(verified(candidate_pairs(grouped), docs, SIMILAR_PERCENT))
-    more = materialize(remaining_links(grouped, distinct, groups, docs, SIMILAR_PERCENT))
+    groups = connected_components(verified(candidate_pairs(grouped), docs, percent))
+    more = materialize(remaining_links(grouped, distinct, groups, docs, percent))
     if not more.isEmpty():
         groups = connected_components(groups.toDF("a", "b").unionByName(more))
     named = (distinct.select(*same, "rep").join(groups, F.col("rep") == F.col("node"), "left")
@@ -246,11 +246,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.col("doc_id").eqNullSafe(group).alias("kept"))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int) -> DataFrame:
     """``docs`` with one document left of every near-duplicate group, all columns kept."""
-    return without(docs, near_duplicates(docs).where(~F.col("kept")).select("doc_id"))
+    return without(docs, near_duplicates(docs, percent).where(~F.col("kept")).select("doc_id"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its near-duplicate group and whether it stays."""
-    return near_duplicates(read_table(spark, data_dir, "documents"))
+    """Every document with its group of texts that are alike by 85 % or more, and whether it stays."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), 85)

@@ -31,8 +31,8 @@ def exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of every group of near-duplicate texts."""
-    return drop_near_duplicates(docs)
+    """One document of every group of texts that are alike by 80 % or more."""
+    return drop_near_duplicates(docs, 80)
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from chargeflow.llm import (backoff, bpe, exact_duplicates, main_text, near_duplicates, packing, personal_data,
                             quality, toxicity, vector_search)
 
@@ -84,7 +85,7 @@ def test_near_duplicates_within_a_template(spark, monkeypatch):
     assert len(set(expected)) == 340
     for block in (near_duplicates.BLOCK_SHINGLES, 60_000):
         monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block)
-        found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(documents(spark, texts)).collect()}
+        found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(documents(spark, texts), 85).collect()}
         assert [found[i] for i in range(len(texts))] == expected
 
 
@@ -92,10 +93,24 @@ def test_near_duplicates(spark, texts):
     sets = [shingles(t) for t in texts]
     group = near_groups(sets, 85)
     docs = documents(spark, texts)
-    found = {r.doc_id: r for r in near_duplicates.near_duplicates(docs).collect()}
+    found = {r.doc_id: r for r in near_duplicates.near_duplicates(docs, 85).collect()}
     assert [found[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
     assert [found[i].component_id for i in range(len(texts))] == group
-    assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
+    assert near_duplicates.near_duplicates(docs.limit(0), 85).count() == 0
+
+
+def test_the_pipeline_drops_texts_that_are_80_percent_alike(spark):
+    """Made-up pairs of texts that share 175 of 213 shingles (82 %), and some that share 165 of 223 (74 %)."""
+    texts = []
+    for i in range(300):
+        same = 179 if i < 200 else 169
+        for copy in "ab":
+            texts.append(" ".join([f"w{i}-{k}" for k in range(same)] + [f"{copy}{i}-{k}" for k in range(198 - same)]))
+    assert {len(shingles(t)) for t in texts} == {194}
+    left = {r.doc_id for r in corpus_pipeline.near_duplicates(spark, documents(spark, texts), "").collect()}
+    assert set(range(0, 600, 2)) | set(range(401, 600, 2)) <= left
+    # A pair that is 82 % alike meets in a table with a probability of 0.997.
+    assert len(left) <= 400 + 4
 
 
 def test_encodings_equal_the_tokenizer(spark, texts):
