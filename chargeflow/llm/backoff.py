@@ -1,4 +1,4 @@
-"""Stupid-backoff scores of all documents under character n-gram counts of the whole corpus."""
+"""Stupid-backoff scores of all documents under word n-gram counts of the whole corpus."""
 
 from __future__ import annotations
 
@@ -7,108 +7,136 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargeflow.llm.shingles import hashed_words, mixed, random_words, slices
 from chargeflow.llm.tables import read_table
 
-ORDER = 4
+ORDER = 3
 # The share that is left when a score falls back to a shorter n-gram.
 BACKOFF = 0.4
 # An n-gram that occurs less often has not been seen outside the text it is in.
 LEAST_COUNT = 2
 # Documents are dealt into blocks of about so many characters; the n-grams of a
-# block are exploded once, with their number, however many of its texts have them.
+# block are sent once, with their number, however many of its texts have them.
 BLOCK_CHARS = 6_000_000
+# An n-gram is known by so many bits of its hash.  Among 10^10 distinct ones, about
+# one in 7 million shares them with another; each bit less saves much of what is sent.
+HASH_BITS = 56
 
-_START = 1  # stands before each text, once per missing character
-_MASKS = [np.uint64((1 << 16 * k) - 1) for k in range(ORDER + 1)]
+_START, *_WEIGHTS = random_words(1 + ORDER, 17)
 
 
-def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The longest n-gram ending at each character of the texts, and where each text begins.
+def _grams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed n-grams ending at each word, one row for each length from 0, and where each text begins.
 
-    An n-gram is one number, 16 bits a character; its last bits are the
-    shorter n-grams.  Every text begins with one n-gram of start signs.
+    Every text begins with a start sign, before which there are only start signs.
     """
-    pad = chr(_START) * ORDER
-    points = np.frombuffer((pad + pad.join(texts)).encode("utf-32-le"), np.uint32).astype(np.uint64)
-    lengths = np.array([len(text) + 1 for text in texts])
-    starts = np.cumsum(lengths) - lengths
-    real = np.arange(lengths.sum()) + np.repeat(np.arange(1, len(texts) + 1) * (ORDER - 1), lengths)
-    points &= np.uint64(0xFFFF)
-    grams = points.copy()
-    for i in range(1, ORDER):
-        grams[i:] |= points[:-i] << np.uint64(16 * i)
-    return grams[real], starts
-
-
-def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys, kind="stable")
-    keys, n = keys[order], n[order]
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    return keys[first], np.add.reduceat(n, first)
-
-
-def _texts(block: pa.Table) -> list[str]:
-    return [text.as_py() or "" for text in block["text"]]
-
-
-def _exploded(block: pa.Table) -> pa.Table:
-    """The distinct n-grams of a block, of every length, with their number."""
-    level = np.unique(_grams(_texts(block))[0], return_counts=True)
-    levels = [level]
-    for k in range(ORDER - 1, 0, -1):
-        level = _summed(level[0] & _MASKS[k], level[1])
-        levels.append(level)
-    grams = np.concatenate([keys for keys, _ in levels]).view(np.int64)
-    return pa.table({"_block": pa.array(np.full(len(grams), block["_block"][0].as_py(), np.int64)),
-                     "gram": grams, "n": np.concatenate([n for _, n in levels]).astype(np.int64)})
-
-
-def log_scores(grams: np.ndarray, known: np.ndarray, counts: np.ndarray, characters: int) -> np.ndarray:
-    """The logarithm of each n-gram's last character's score; ``known`` is sorted."""
-    def count(keys: np.ndarray) -> np.ndarray:
-        return counts[np.minimum(np.searchsorted(known, keys), len(known) - 1)]
-
-    score, open_at, share = np.zeros(len(grams)), np.arange(len(grams)), 1.0
+    words, lengths = [], []
+    for chunk in texts.chunks:
+        for _, data, ends in slices(chunk):
+            found, first = hashed_words(data, ends)
+            words.append(found)
+            lengths.append(np.diff(first))
+    lengths = np.concatenate(lengths)
+    starts = np.cumsum(lengths + 1) - lengths - 1
+    text = np.repeat(np.arange(1, len(lengths) + 1), lengths + 1)
+    # Each text stands behind ORDER start signs, of which the last one ends n-grams too.
+    ends = np.arange(len(text)) + text * (ORDER - 1)
+    padded = np.full(len(text) + len(lengths) * (ORDER - 1), _START)
+    padded[np.delete(ends, starts)] = np.concatenate(words)
+    grams = np.zeros((ORDER + 1, len(text)), np.uint64)
+    longer = np.zeros(len(padded), np.uint64)
+    for k in range(1, ORDER + 1):
+        longer[1:] = longer[:-1]
+        longer = mixed(longer * _WEIGHTS[k - 1] + padded + np.uint64(k))
+        grams[k] = longer[ends] >> np.uint64(64 - HASH_BITS)
+    return grams, starts
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers, compressed after putting their first bytes together, then their second ones, and so on."""
+    planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T)
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, length: int) -> np.ndarray:
+    planes = pa.decompress(data, decompressed_size=8 * length, codec="zstd", asbytes=True) if length else b""
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, length).T).view(np.int64).reshape(length)
+
+
+def _sent(block: pa.Table, parts: int) -> pa.Table:
+    """The distinct n-grams of a block with their number, cut into ``parts`` ranges of hashes."""
+    grams, n = np.unique(_grams(block["text"])[0], return_counts=True)
+    grams, n = grams.view(np.int64), n.astype(np.int64)
+    cuts = np.searchsorted(grams, np.array([(i << HASH_BITS) // parts for i in range(parts + 1)], np.int64))
+    ranges = list(zip(cuts.tolist(), cuts[1:].tolist()))
+    return pa.table({"part": pa.array(range(parts), pa.int64()),
+                     "_block": pa.array([block["_block"][0].as_py()] * parts, pa.int64()),
+                     "length": pa.array([b - a for a, b in ranges], pa.int64()),
+                     # Sorted hashes are sent as their differences, which are smaller.
+                     "grams": pa.array([_packed(np.diff(grams[a:b], prepend=0)) for a, b in ranges], pa.binary()),
+                     "n": pa.array([_packed(n[a:b]) for a, b in ranges], pa.binary())})
+
+
+def _totals(part: pa.Table) -> pa.Table:
+    """For each block the numbers of its n-grams in all blocks, in the order in which it sent them."""
+    lengths = part["length"].to_pylist()
+    grams = np.concatenate([_unpacked(g.as_py(), k).cumsum() for g, k in zip(part["grams"], lengths)])
+    n = np.concatenate([_unpacked(m.as_py(), k) for m, k in zip(part["n"], lengths)])
+    order = np.argsort(grams, kind="stable")
+    grams, n = grams[order], n[order]
+    first = np.flatnonzero(np.diff(grams, prepend=-1))
+    totals = np.empty_like(n)
+    if len(n):
+        totals[order] = np.repeat(np.add.reduceat(n, first), np.diff(np.append(first, len(n))))
+    ends = np.cumsum(lengths)
+    return pa.table({"part": part["part"], "_block": part["_block"], "length": part["length"],
+                     "totals": pa.array([_packed(totals[b - k:b]) for b, k in zip(ends, lengths)], pa.binary())})
+
+
+def log_scores(counts: np.ndarray) -> np.ndarray:
+    """The logarithm of each word's score, from the counts of the n-grams ending there, a row for each length from 0.
+
+    The first word has no context and no score.
+    """
+    score, left, share = np.zeros(counts.shape[1]), np.arange(1, counts.shape[1]), 1.0
     for k in range(ORDER, 0, -1):
-        keys = grams[open_at] & _MASKS[k]
-        n = count(keys)
-        seen = (n >= LEAST_COUNT) if k > 1 else np.ones(len(keys), bool)
-        context = count(keys[seen] >> np.uint64(16)) if k > 1 else characters
-        score[open_at[seen]] = np.log(share * n[seen] / context)
-        open_at, share = open_at[~seen], share * BACKOFF
+        seen = (counts[k, left] >= LEAST_COUNT) | (k == 1)
+        at = left[seen]
+        score[at] = np.log(share * counts[k, at] / counts[k - 1, at - 1])
+        left, share = left[~seen], share * BACKOFF
     return score
 
 
+def _scored(texts: pa.Table, totals: pa.Table) -> pa.Table:
+    """The scores of a block's texts under the numbers of its distinct n-grams in all blocks."""
+    grams, starts = _grams(texts["text"])
+    place = np.unique(grams, return_inverse=True)[1]
+    totals = totals.sort_by("part")
+    counts = np.concatenate([_unpacked(t.as_py(), k) for t, k in zip(totals["totals"], totals["length"].to_pylist())])
+    each = log_scores(counts[place].reshape(grams.shape))
+    each[starts] = 0  # the start signs themselves
+    n = np.diff(np.append(starts, len(each))) - 1
+    return pa.table({"doc_id": texts["doc_id"], "n_words": n, "log_score": np.add.reduceat(each, starts)})
+
+
 def backoff_scores(docs: DataFrame) -> DataFrame:
-    """doc_id, n_chars, log_score (summed over characters) and mean_log_score of every row of ``docs``.
+    """doc_id, n_words, log_score (summed over words) and mean_log_score of every row of ``docs``.
 
-    The counts are those of all ``docs``.  A null or empty text scores 0 and
-    has no mean.  Rows are independent of each other, whatever their doc_id.
+    Words are separated by white space, and A-Z count as a-z.  The counts are
+    those of all ``docs``.  A null text or one without words scores 0 and has
+    no mean.  Rows are independent of each other, whatever their doc_id.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    size = docs.agg(F.sum(F.char_length("text")), F.count("*")).first()
-    characters = int(size[0] or 0) + size[1]
-    blocks = max(1, -(-characters // BLOCK_CHARS))
+    blocks = max(1, -(-int(docs.agg(F.sum(F.char_length("text"))).first()[0] or 0) // BLOCK_CHARS))
     dealt = docs.withColumn("_block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
 
-    grams = dealt.groupBy("_block").applyInArrow(_exploded, "_block long, gram long, n long")
-    totals = grams.groupBy("gram").agg(F.sum("n").alias("total"))
-    counted = grams.select("_block", "gram").join(totals, "gram")
-
-    def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        known = counts["gram"].to_numpy().view(np.uint64)
-        order = np.argsort(known)
-        found, starts = _grams(_texts(texts))
-        distinct = np.unique(found)
-        scores = log_scores(distinct, known[order], counts["total"].to_numpy()[order], characters)
-        each = scores[np.searchsorted(distinct, found)]
-        each[starts] = 0  # the start signs themselves
-        n = np.diff(np.append(starts, len(found))) - 1
-        return pa.table({"doc_id": texts["doc_id"], "n_chars": n, "log_score": np.add.reduceat(each, starts)})
-
-    scored = dealt.groupBy("_block").cogroup(counted.groupBy("_block")).applyInArrow(
-        score, "doc_id long, n_chars long, log_score double")
-    return scored.withColumn("mean_log_score", F.try_divide("log_score", "n_chars"))
+    # Every n-gram's hash belongs to one of as many ranges as there are blocks, where its numbers are added up.
+    sent = dealt.groupBy("_block").applyInArrow(
+        lambda block: _sent(block, blocks), "part long, _block long, length long, grams binary, n binary")
+    totals = sent.groupBy("part").applyInArrow(_totals, "part long, _block long, length long, totals binary")
+    scored = dealt.groupBy("_block").cogroup(totals.groupBy("_block")).applyInArrow(
+        _scored, "doc_id long, n_words long, log_score double")
+    return scored.withColumn("mean_log_score", F.try_divide("log_score", "n_words"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

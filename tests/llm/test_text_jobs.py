@@ -193,25 +193,37 @@ def test_masking_keeps_rows_and_columns(spark, texts):
     assert [rows[i].text for i in range(len(texts))] == texts
 
 
-def test_backoff_scores(spark):
+@pytest.mark.parametrize("block_chars", [6_000_000, 300])
+def test_backoff_scores(spark, monkeypatch, block_chars):
+    monkeypatch.setattr(backoff, "BLOCK_CHARS", block_chars)
     rng = random.Random(3)
-    texts = ["".join(rng.choices("abc é", k=rng.randint(0, 40))) for _ in range(40)] + ["", None, "abcabc"]
+    texts = [" ".join(rng.choices(["a", "b", "é", "Cd", "cd", "e\n"], k=rng.randint(0, 40))) for _ in range(40)]
+    texts += ["", None, "  ", "a b a b", "once"]
     k_max, counts = backoff.ORDER, Counter()
-    padded = ["\1" * k_max + (t or "") for t in texts]
+    padded = [["<start>"] * k_max + (t or "").replace("C", "c").split() for t in texts]
     for p in padded:
-        counts.update(p[i - k + 1:i + 1] for i in range(k_max - 1, len(p)) for k in range(1, k_max + 1))
-    size = sum(len(p) - k_max + 1 for p in padded)
+        counts.update(tuple(p[i - k + 1:i + 1]) for i in range(k_max - 1, len(p)) for k in range(k_max + 1))
     rows = {r.doc_id: r for r in backoff.backoff_scores(documents(spark, texts)).collect()}
+    assert len(rows) == len(texts)
     for i, p in enumerate(padded):
         total = 0.0
         for at in range(k_max, len(p)):
             for k in range(k_max, 0, -1):
-                gram = p[at - k + 1:at + 1]
+                gram = tuple(p[at - k + 1:at + 1])
                 if k == 1 or counts[gram] >= backoff.LEAST_COUNT:
-                    context = counts[gram[:-1]] if k > 1 else size
-                    total += math.log(backoff.BACKOFF ** (k_max - k) * counts[gram] / context)
+                    total += math.log(backoff.BACKOFF ** (k_max - k) * counts[gram] / counts[gram[:-1]])
                     break
-        assert rows[i].log_score == pytest.approx(total)
+        assert (rows[i].n_words, rows[i].log_score) == (len(p) - k_max, pytest.approx(total))
+
+
+def test_words_in_senseless_order_score_lower(spark):
+    """Made-up sentences of one grammar, and the same words shuffled."""
+    rng = random.Random(8)
+    parts = [["".join(rng.choices("abcdefghij", k=5)) for _ in range(12)] for _ in range(5)]
+    fluent = [" ".join(rng.choice(words) for _ in range(12) for words in parts) for _ in range(400)]
+    mixed = [" ".join(rng.sample(t.split(), 60)) for t in fluent[:20]]
+    rows = {r.doc_id: r.mean_log_score for r in backoff.backoff_scores(documents(spark, fluent + mixed)).collect()}
+    assert min(rows[i] for i in range(400)) > max(rows[i] for i in range(400, 420)) + 0.7
 
 
 def test_vector_search_is_exact(spark):
