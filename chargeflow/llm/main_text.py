@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -50,6 +51,7 @@ _ASIDE_WORDS = frozenset("""ad ads advert adverts advertisement advertising aler
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^"'>]|"[^"]*"|'[^']*')*+)(?:>|\Z)"""
                   r"""|<[!?/][^>]*(?:>|\Z)""", re.S)
+_WORD = re.compile(r"[^\W\d_]+")
 _MARK = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?<![\w-])(?:hidden(?![\w-])|aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*display\s*:\s*none)""",
                      re.I)
@@ -131,43 +133,62 @@ def page_blocks(page: str) -> list[Block]:
     return blocks
 
 
+def _stop_word_share(text: str) -> float:
+    words = _WORD.findall(text.lower())
+    return sum(word in STOP_WORDS for word in words) / max(1, len(words))
+
+
 def main_text(page: str) -> str:
     """The main text of a page, one line per block.
 
     First pass: a block is decided by itself.  Blocks of menus, footers,
     adverts and the like, and blocks that are mostly links, are out.  Other
-    blocks of an article element are in.  Elsewhere long blocks are in if they
-    have the share of stop words of running text; short ones stay open.
-    Second pass: an open block takes the label of the nearest decided block,
-    and is in if the ones before and after it are as near and disagree.  A
-    heading goes with what follows it.
+    blocks are in if they are long and have the share of stop words of running
+    text; short ones stay open.  Where most of the running text stands, in one
+    article element or outside of all, less length is enough.  Long blocks
+    without that share are out, but stay open in an article element.
+    Second pass: an open block takes the label of the nearest decided block of
+    the same article element, or outside of all, and is in if the ones before
+    and after it are as near and disagree.  A heading goes with what follows
+    it.  Without decided blocks, an article element is in if it has most of the
+    running text, or most text on a page without running text.
     """
     blocks = page_blocks(page)
-    in_articles = any(b.article and not b.aside for b in blocks)
+    shares = [_stop_word_share(b.text) for b in blocks]
+    running: Counter[int] = Counter()
+    unlinked: Counter[int] = Counter()
     labels: list[bool | None] = []
-    for b in blocks:
-        words = b.text.lower().split()
-        stops = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
+    for b, share in zip(blocks, shares):
         if b.aside or b.linked > LINK_SHARE * len(b.text):
             labels.append(False)
-        elif in_articles:
-            labels.append(bool(b.article))
-        elif len(b.text) < SHORT_CHARS or b.heading:
+            continue
+        if len(b.text) < SHORT_CHARS or b.heading:
             labels.append(None)
-        elif stops >= STOP_WORD_SHARE:
+        elif share >= STOP_WORD_SHARE:
             labels.append(True)
+            running[b.article] += len(b.text)
         else:
-            labels.append(None if len(b.text) < LONG_CHARS else False)
-    decided = [i for i, label in enumerate(labels) if label is not None]
+            labels.append(None if b.article or len(b.text) < LONG_CHARS else False)
+        unlinked[b.article] += len(b.text) if b.article else 0
+    texts = running or unlinked
+    most = max(texts, key=texts.__getitem__, default=0)
+    labels = [None if label and b.article != most and len(b.text) < LONG_CHARS else label
+              for b, label in zip(blocks, labels)]
+
+    decided: dict[int, list[int]] = {}
+    for i, (b, label) in enumerate(zip(blocks, labels)):
+        if label is not None:
+            decided.setdefault(b.article, []).append(i)
     kept = []
     for i, (b, label) in enumerate(zip(blocks, labels)):
-        if label is None and decided:
-            later = bisect_left(decided, i)
-            near = decided[max(0, later - 1):later + 1]
-            if b.heading and later < len(decided):
-                near = [decided[later]]
-            closest = min(abs(i - j) for j in near)
-            label = any(labels[j] for j in near if abs(i - j) == closest)
+        if label is None:
+            places = decided.get(b.article, [])
+            later = bisect_left(places, i)
+            near = places[max(0, later - 1):later + 1]
+            if b.heading and later < len(places):
+                near = [places[later]]
+            closest = min((abs(i - j) for j in near), default=0)
+            label = any(labels[j] for j in near if abs(i - j) == closest) if near else 0 < b.article == most
         if label:
             kept.append(b.text)
     return "\n".join(kept)

@@ -248,6 +248,27 @@ def test_main_text():
     assert main_text.main_text("") == "" and main_text.main_text("<div") == ""
 
 
+STORY = ["The bridge over the river was closed for the winter, and it is not known when it will be open to all again.",
+         "It was built by the town.", "For years the people of the town have had to go by boat, which is slow and not safe "
+         "in the dark, so they were glad to hear that there was money for it."]
+
+
+def test_main_text_outside_of_teaser_articles():
+    """Made-up pages: the story stands in a div, with and without teasers that are article elements."""
+    story = "<div><h1>A bridge</h1>" + "".join(f"<p>{p}</p>" for p in STORY) + "</div>"
+    teasers = "".join(f"<article><h3><a href=x>Other story {i}</a></h3><p>This is what you have to know about the other "
+                      f"story of the day.</p></article><article><h3>More</h3><p>Soon.</p></article>" for i in range(3))
+    for page in (story, story + teasers, teasers + story):
+        assert main_text.main_text(f"<body>{page}</body>") == "\n".join(["A bridge", *STORY])
+
+
+def test_main_text_leaves_out_link_lists_and_their_labels_in_an_article():
+    """A made-up article with an unmarked list of links, and a label that belongs to it, between its last paragraphs."""
+    page = ("<article>" + "".join(f"<p>{p}</p>" for p in STORY) + "<p><a href=x>First link</a></p><p>Read on:</p>"
+            "<p><a href=y>Second link</a></p></article>")
+    assert main_text.main_text(page) == "\n".join(STORY)
+
+
 def test_quality_and_toxicity_on_labelled_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
