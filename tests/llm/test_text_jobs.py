@@ -272,7 +272,7 @@ def test_main_text_leaves_out_link_lists_and_their_labels_in_an_article():
 def test_quality_and_toxicity_on_labelled_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
-    model = quality.fit_quality(quality.trusted_sample(docs, labels))
+    model = quality.fit_quality(docs, labels)
     kept = dict(quality.score_quality(docs, model).join(labels, "doc_id").groupBy("quality")
                 .agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.98 and kept[0] < 0.1
@@ -282,6 +282,18 @@ def test_quality_and_toxicity_on_labelled_documents(spark, data_root):
     assert right[0] > 0.98 and right[1] > 0.85
 
 
+@pytest.mark.parametrize("labelled", [1, 8])
+def test_good_texts_of_a_language_with_few_labels_stay(spark, data_root, labelled):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
+    good = docs.where("lang = 'es'").join(labels.where("quality = 1"), "doc_id", "left_semi").select("doc_id", "lang", "text")
+    few = good.select("doc_id").orderBy("doc_id").limit(labelled)
+    known = labels.join(good, "doc_id", "left_anti").unionByName(labels.join(few, "doc_id", "left_semi"))
+    model = quality.fit_quality(docs, known)
+    kept = quality.score_quality(good, model).agg(F.avg(F.col("kept").cast("int"))).first()[0]
+    assert kept > 0.95
+
+
 def test_models_without_labels(spark, texts):
     docs = documents(spark, texts)
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
