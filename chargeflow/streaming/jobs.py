@@ -24,7 +24,8 @@ streaming deduplication, whose state lives in the RocksDB state store.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+import time
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,7 @@ from chargeflow.sources import landed
 from chargeflow.sources.ledger import ledger_fields
 from chargeflow.streaming.sinks import AppendTable, KeyedTable, KeyValueHashes
 
+STATE_ROWS = 50_000  # messages of a replay's step for each state partition
 LIVE_TRIGGER = {"processingTime": "3 seconds"}  # micro-batch interval of the live jobs
 
 REJECT_SCHEMA = T.StructType([
@@ -124,18 +126,23 @@ def kept(handler: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int]
     return handle
 
 
-def land_in_order(df: DataFrame, path: str, slices: int, time_col: str = "timestamp") -> Iterator[int]:
-    """Append a landed table to ``path`` in ``slices`` steps of equal arrival time.
+def land_by_arrival(df: DataFrame, path: str, seconds: int, time_col: str = "timestamp") -> int:
+    """Write a landed table to the new folder ``path``, one file for every ``seconds`` of arrival time.
 
-    Yields after each step, so that a caller can run a job on what has arrived so far.
+    Returns the number of files.  A file stream takes files by their time of
+    change, so these are set one second apart in the order of arrival.
     """
-    secs = F.unix_seconds(F.col(time_col))
-    lo, hi = df.agg(F.min(secs), F.max(secs)).first()
-    lo, hi = (lo, hi) if lo is not None else (0, 0)
-    width = (hi - lo) // slices + 1
-    for i in range(slices):
-        df.where(F.floor((secs - F.lit(lo)) / F.lit(width)) == i).write.mode("append").parquet(path)
-        yield i
+    step = F.floor(F.unix_seconds(F.col(time_col)) / F.lit(seconds))
+    df.withColumn("arrival", step).repartition("arrival").write.partitionBy("arrival").parquet(path)
+    context = df.sparkSession.sparkContext
+    pattern = context._jvm.org.apache.hadoop.fs.Path(f"{path}/arrival=*/*.parquet")
+    files = pattern.getFileSystem(context._jsc.hadoopConfiguration())
+    landed_files = [status.getPath() for status in files.globStatus(pattern)]
+    landed_files.sort(key=lambda file: int(file.getParent().getName().removeprefix("arrival=")))
+    first = int(time.time()) - len(landed_files)
+    for place, file in enumerate(landed_files):
+        files.setTimes(file, (first + place) * 1000, -1)
+    return len(landed_files)
 
 
 # ----------------------------------------------------------- shared outputs
@@ -521,20 +528,24 @@ def sliding_failure_rate_of(notifications: DataFrame) -> DataFrame:
 
 
 def watermarked_amount_by_hour(spark: SparkSession, data_dir: str, lateness: str = "2 hours",
-                               slices: int = 6) -> DataFrame:
+                               step_seconds: int = 7200) -> DataFrame:
     """Hourly notification amounts that close once the watermark passes the hour.
 
     Event time is the request start; an hour is emitted (append mode) when
     the watermark, the latest start seen minus ``lateness``, passes its end,
     and notifications for hours already closed are dropped.  State stays
-    bounded by the open hours.  The landed topic is replayed in arrival order,
-    in ``slices`` steps, since lateness is measured between micro-batches.
+    bounded by the open hours.  The landed topic is replayed in arrival order by
+    one query, in micro-batches of ``step_seconds`` of arrival time, since the
+    watermark only moves between micro-batches.
     """
     run = new_run(spark, "watermarked-hourly")
     path = os.path.join(run.root, "landing")
-    for _ in land_in_order(Inputs(spark, data_dir).table(landed.RECHARGE_TABLE), path, slices):
-        table = run_watermarked_hours(landed.landed_topic_stream(spark, path), run, lateness)
-    return table.read(spark)
+    messages = Inputs(spark, data_dir).table(landed.RECHARGE_TABLE)
+    steps = land_by_arrival(messages, path, step_seconds)
+    # State holds the messages of a few steps; each partition of it costs time in every step.
+    run.state_partitions = 1 + messages.count() // max(1, steps) // STATE_ROWS
+    source = landed.landed_topic_stream(spark, path, max_files_per_trigger=1)
+    return run_watermarked_hours(source, run, lateness).read(spark)
 
 
 def run_watermarked_hours(source: DataFrame, run: StreamRun, lateness: str) -> AppendTable:

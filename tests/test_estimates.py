@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chargeflow.plans import models, payments, recharge
 from chargeflow.plans.inputs import Inputs
+from chargeflow.sources.landed import ENVELOPE_SCHEMA
 from chargeflow.streaming import jobs
 
 
@@ -129,6 +130,20 @@ def test_watermarked_hours_only_drop_late_rows(spark, data_root):
     assert sum(per_hour.values()) <= sum(exact.values()) + 1e-6
 
 
+def test_watermarked_hours_drop_late_messages_on_any_day(spark, tmp_path):
+    """Made-up notifications, one every 4 hours for 3 days, and each day one that comes 12 hours late."""
+    begin, rows = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc), []
+    for hour in range(0, 72, 4):
+        for start in [hour, hour - 12] if hour % 24 == 16 else [hour]:
+            request = (begin + dt.timedelta(hours=start)).strftime("%Y%m%d%H") + "0500000001"
+            value = '{"serviceName":"reChargeNotifyReq","chargefee":"1","requestId":"%s"}' % request
+            rows.append((None, value.encode(), "recharge-log", 0, len(rows), begin + dt.timedelta(hours=hour, minutes=6), 0))
+    spark.createDataFrame(rows, ENVELOPE_SCHEMA).write.parquet(f"{tmp_path}/recharge_msgs.parquet")
+    closed = {r["hour"]: r["notification_count"] for r in jobs.watermarked_amount_by_hour(spark, str(tmp_path)).collect()}
+    # The last hour is still open at the end.
+    assert closed == {(begin + dt.timedelta(hours=h)).strftime("%Y%m%d%H"): 1 for h in range(0, 68, 4)}
+
+
 # Made-up phones and gaps (minutes) between consecutive payments; gaps near 30 minutes
 # and long runs of short gaps make sessions cross many hour buckets.
 GAPS = st.lists(st.sampled_from([0, 1, 10, 25, 29, 30, 31, 45, 90, 600]), min_size=1, max_size=40)
