@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 _FIELD = r"^(.*)-([0-9]+)$"
 
 
-def load_saved_offsets(ledger: DataFrame) -> DataFrame:
-    """Typed ``(group_id, topic, partition, next_offset)`` rows.
+def typed_entries(ledger: DataFrame) -> DataFrame:
+    """Usable entries as ``(group_id, field, topic, partition, next_offset)`` rows.
 
     The field is split at its last hyphen, so topic names may contain hyphens.
     Rows whose field does not end in ``-<digits>`` or whose value is not a
     decimal integer are dropped.
     """
     parts = ledger.select(
-        "group_id",
+        "group_id", "field",
         F.regexp_extract("field", _FIELD, 1).alias("topic"),
         F.regexp_extract("field", _FIELD, 2).alias("digits"),
         F.col("field").rlike(_FIELD).alias("well_formed"),
@@ -27,12 +27,17 @@ def load_saved_offsets(ledger: DataFrame) -> DataFrame:
         F.col("value"),
     )
     return (parts.where(F.col("well_formed") & F.col("numeric"))
-            .select("group_id", "topic",
+            .select("group_id", "field", "topic",
                     F.col("digits").try_cast("int").alias("partition"),
                     F.col("value").try_cast("bigint").alias("next_offset"))
             .where(F.col("partition").isNotNull() & F.col("next_offset").isNotNull()))
 
 
+def load_saved_offsets(ledger: DataFrame) -> DataFrame:
+    """Typed ``(group_id, topic, partition, next_offset)`` rows of the usable entries."""
+    return typed_entries(ledger).drop("field")
+
+
 def ledger_fields(next_offsets: DataFrame, group_id: str) -> DataFrame:
     """Ledger rows (``group_id, field, topic, partition, next_offset``) to save for a group."""
     return next_offsets.select(

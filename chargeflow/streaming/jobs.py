@@ -24,7 +24,6 @@ streaming deduplication, whose state lives in the RocksDB state store.
 from __future__ import annotations
 
 import os
-import time
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -44,7 +43,6 @@ from chargeflow.sources import landed
 from chargeflow.sources.ledger import ledger_fields
 from chargeflow.streaming.sinks import AppendTable, KeyedTable, KeyValueHashes
 
-STATE_ROWS = 50_000  # messages of a replay's step for each state partition
 LIVE_TRIGGER = {"processingTime": "3 seconds"}  # micro-batch interval of the live jobs
 
 REJECT_SCHEMA = T.StructType([
@@ -126,25 +124,6 @@ def kept(handler: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int]
     return handle
 
 
-def land_by_arrival(df: DataFrame, path: str, seconds: int, time_col: str = "timestamp") -> int:
-    """Write a landed table to the new folder ``path``, one file for every ``seconds`` of arrival time.
-
-    Returns the number of files.  A file stream takes files by their time of
-    change, so these are set one second apart in the order of arrival.
-    """
-    step = F.floor(F.unix_seconds(F.col(time_col)) / F.lit(seconds))
-    df.withColumn("arrival", step).repartition("arrival").write.partitionBy("arrival").parquet(path)
-    context = df.sparkSession.sparkContext
-    pattern = context._jvm.org.apache.hadoop.fs.Path(f"{path}/arrival=*/*.parquet")
-    files = pattern.getFileSystem(context._jsc.hadoopConfiguration())
-    landed_files = [status.getPath() for status in files.globStatus(pattern)]
-    landed_files.sort(key=lambda file: int(file.getParent().getName().removeprefix("arrival=")))
-    first = int(time.time()) - len(landed_files)
-    for place, file in enumerate(landed_files):
-        files.setTimes(file, (first + place) * 1000, -1)
-    return len(landed_files)
-
-
 # ----------------------------------------------------------- shared outputs
 
 def start_rejects_and_ledger(events: DataFrame, run: StreamRun, group_id: str = "group01"):
@@ -328,7 +307,7 @@ def payment_event_rows(raw: DataFrame, dedup: bool = True) -> DataFrame:
     rows = events.select(
         "topic", "partition", "offset", "timestamp", "reason", "amount", "openid",
         F.col("phoneNum").alias("phone"), first_chars(F.col("date"), 10).alias("day"),
-        first_chars(F.col("date"), 7).alias("month"),
+        first_chars(F.col("date"), 7).alias("month"), "lat", "log",
         F.when(F.col("reason").isNotNull(), F.col("text")).alias("raw"))
     return ev.distinct_messages(rows) if dedup else rows
 
@@ -527,37 +506,34 @@ def sliding_failure_rate_of(notifications: DataFrame) -> DataFrame:
                     (F.col("failure_count") / F.col("notification_count")).alias("failure_rate"))
 
 
-def watermarked_amount_by_hour(spark: SparkSession, data_dir: str, lateness: str = "2 hours",
-                               step_seconds: int = 7200) -> DataFrame:
-    """Hourly notification amounts that close once the watermark passes the hour.
+def watermarked_amount_by_hour(spark: SparkSession, data_dir: str, lateness_minutes: int = 120,
+                               run: StreamRun | None = None, source: DataFrame | None = None) -> DataFrame:
+    """Hourly notification amounts that are final: each hour is emitted once, after its allowance for late messages.
 
-    Event time is the request start; an hour is emitted (append mode) when
-    the watermark, the latest start seen minus ``lateness``, passes its end,
-    and notifications for hours already closed are dropped.  State stays
-    bounded by the open hours.  The landed topic is replayed in arrival order by
-    one query, in micro-batches of ``step_seconds`` of arrival time, since the
-    watermark only moves between micro-batches.
+    A notification counts if it reached the topic before the end of its start
+    hour plus ``lateness_minutes``.  That depends on the message alone, so the
+    amounts are the same however the stream is split.  An hour is
+    emitted once the newest hour is so much later that none of its messages
+    can still come; the last hours of the input are still open and give no row.
+    Messages that start after they arrive, or without a valid start time, are left out.
     """
-    run = new_run(spark, "watermarked-hourly")
-    path = os.path.join(run.root, "landing")
-    messages = Inputs(spark, data_dir).table(landed.RECHARGE_TABLE)
-    steps = land_by_arrival(messages, path, step_seconds)
-    # State holds the messages of a few steps; each partition of it costs time in every step.
-    run.state_partitions = 1 + messages.count() // max(1, steps) // STATE_ROWS
-    source = landed.landed_topic_stream(spark, path, max_files_per_trigger=1)
-    return run_watermarked_hours(source, run, lateness).read(spark)
-
-
-def run_watermarked_hours(source: DataFrame, run: StreamRun, lateness: str) -> AppendTable:
-    """Run (or resume) the job that emits each hour's amount once, when the hour closes."""
-    n = ev.valid_notifications(ev.recharge_events(ev.decode_recharge(source))).where(F.col("start_ts").isNotNull())
-    # Copies share their start time, so deduplication needs state only while an hour is open.
-    n = n.withWatermark("start_ts", lateness).dropDuplicatesWithinWatermark(ev.MESSAGE_KEY)
-    agg = (n
-           .groupBy(F.window("start_ts", "1 hour").alias("w"))
-           .agg(F.sum("amount").alias("amt"), F.count(F.lit(1)).alias("notification_count")))
-    out = agg.select(F.date_format("w.start", "yyyyMMddHH").alias("hour"),
-                     F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+    run = run or new_run(spark, "watermarked-hourly")
+    return run_watermarked_hours(source or recharge_stream(spark, data_dir), run, lateness_minutes).read(spark)
+
+
+def run_watermarked_hours(source: DataFrame, run: StreamRun, lateness_minutes: int) -> AppendTable:
+    """Run (or resume) the job that closes hours, over messages that come in the order of their arrival."""
+    n = ev.valid_notifications(ev.recharge_events(ev.decode_recharge(source)))
+    hour = F.date_trunc("hour", "start_ts")
+    closes = F.timestamp_add("MINUTE", F.lit(60 + lateness_minutes), hour)
+    n = n.where((F.col("start_ts") <= F.col("timestamp")) & (F.col("timestamp") < closes))
+    # Spark's watermark follows the newest hour.  It passes an hour when that hour's last message has come,
+    # so it only drops state: seen messages and sums of the open hours.
+    n = n.withColumn("hour_start", hour).withWatermark("hour_start", f"{60 + lateness_minutes} minutes")
+    n = n.dropDuplicates([*ev.MESSAGE_KEY, "hour_start"])
+    agg = n.groupBy("hour_start").agg(F.sum("amount").alias("amt"), F.count(F.lit(1)).alias("notification_count"))
+    out = agg.select(F.date_format("hour_start", "yyyyMMddHH").alias("hour"), F.col("hour_start").alias("window_start"),
+                     F.timestamp_add("HOUR", F.lit(1), "hour_start").alias("window_end"),
                      F.col("amt").cast("double").alias("total_amount"), "notification_count")
     table = AppendTable(run.sink("closed_hours"), out.schema)
     start_batches(out, run, "closed_hours", lambda df, bid: table.append(df, bid), "append")

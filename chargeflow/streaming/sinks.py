@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark can reach."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -45,7 +46,7 @@ class KeyedTable:
 
     def log(self, spark: SparkSession) -> DataFrame:
         """Every written row with its ``batch_id``."""
-        if not _fs_exists(spark, self.path):
+        if not path_exists(spark, self.path):
             return spark.createDataFrame([], T.StructType(self.schema.fields + [
                 T.StructField("batch_id", T.LongType())]))
         full = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
@@ -69,7 +70,7 @@ class AppendTable:
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(_batch_path(self.path, batch_id))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        if not _fs_exists(spark, self.path):
+        if not path_exists(spark, self.path):
             return spark.createDataFrame([], self.schema)
         full = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
         return spark.read.schema(full).parquet(self.path).select(*self.schema.fieldNames())
@@ -110,7 +111,7 @@ class DeltaMergeTable:
 
     def merge(self, spark: SparkSession, deltas: DataFrame, batch_id: int) -> bool:
         target = _batch_path(self.path, batch_id)
-        if _fs_exists(spark, os.path.join(target, "_SUCCESS")):
+        if path_exists(spark, os.path.join(target, "_SUCCESS")):
             return False
         deltas.select(*self.keys, *self.sums).write.mode("overwrite").parquet(target)
         return True
@@ -123,7 +124,7 @@ class DeltaMergeTable:
         kept = deliveries.join(by_batch, batch_col).where(F.col(seq_col) == F.col("_first_seq"))
         new = kept.select(*self.keys, *self.sums, F.col(batch_col).alias("batch_id"))
         self.schema = new.schema
-        if _fs_exists(new.sparkSession, self.path):
+        if path_exists(new.sparkSession, self.path):
             merged = self._log(new.sparkSession).select("batch_id").distinct()
             new = new.join(merged, "batch_id", "left_anti")
         new.write.mode("append").partitionBy("batch_id").parquet(self.path)
