@@ -5,8 +5,8 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Iterator
+from itertools import filterfalse
 
 import numpy as np
 import pandas as pd
@@ -14,9 +14,9 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from chargeflow.llm.tables import groups_of_texts, read_table, releasing
+from chargeflow.llm.tables import kept_in_worker, read_table, releasing
 from chargeflow.plans.common import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -28,6 +28,10 @@ PIECES_PER_GROUP = 100_000
 # Word encodings a Python worker remembers, about 200 bytes each; it starts
 # again with an empty table beyond that.
 REMEMBERED_WORDS = 1_000_000
+# New words go to the tokenizer this many at a time, as one text.
+WORDS_AT_ONCE = 1_000
+# How the tokenizer marks the last token of a word.
+_WORD_END = "</w>"
 
 # The word tokenizer encodes each match of this pattern by itself.
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
@@ -48,34 +52,44 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
-        """The ids of each text."""
-        for group in groups_of_texts(texts):
-            split = [None if _WHOLE.search(text) else text.lower().split() for text in group]
-            chunks = set().union(*filter(None, split))
-            if len(self.known) > REMEMBERED_WORDS and not chunks.issubset(self.known):
-                self.known.clear()
-            self._learn(chunks.difference(self.known))
-            for text, own in zip(group, split):
-                if own is None:
-                    yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-                else:
-                    yield np.frombuffer(b"".join(map(self.known.__getitem__, own)), "<u4")
+        # Single words are in normal form and need no more than their bytes spelled for the model.
+        self.words = Tokenizer(self.tokenizer.model)
+        self.words.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(_WORD_END)]] = True
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of ``text``."""
+        if _WHOLE.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        chunks = text.lower().split()
+        new = set(filterfalse(self.known.__contains__, chunks))
+        if new and len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
+            new = set(chunks)
+        self._learn(new)
+        return np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), "<u4")
 
     def _learn(self, chunks: set[str]) -> None:
-        parts = {chunk: _WORD.findall(chunk) for chunk in chunks}
+        parts = {chunk: [chunk] if chunk.isalpha() else _WORD.findall(chunk) for chunk in chunks}
         words = list({w for found in parts.values() for w in found}.difference(self.known))
-        for word, encoding in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            self.known[word] = np.array(encoding.ids, "<u4").tobytes()
+        blocks = [words[i:i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)]
+        encodings = self.words.encode_batch_fast([" ".join(block) for block in blocks], add_special_tokens=False)
+        for block, encoding in zip(blocks, encodings):
+            ids = np.array(encoding.ids, "<u4")
+            ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+            if len(ends) == len(block):
+                raw = ids.tobytes()
+                self.known.update(zip(block, map(raw.__getitem__, map(slice, [0, *ends], ends))))
+            else:  # a token is missing from the vocabulary
+                for word in block:
+                    own = self.tokenizer.encode(word, add_special_tokens=False).ids
+                    self.known[word] = np.array(own, "<u4").tobytes()
         for chunk, found in parts.items():
-            self.known[chunk] = b"".join(map(self.known.__getitem__, found))
-
-
-@lru_cache(maxsize=1)
-def word_encoder(tokenizer_file: str) -> WordEncoder:
-    """The encoder of this Python worker, which keeps its words from task to task."""
-    return WordEncoder(tokenizer_file)
+            if found != [chunk]:
+                self.known[chunk] = b"".join(map(self.known.__getitem__, found))
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -86,12 +100,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKE
     ``size`` are cut.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer_file)
+        encoder = kept_in_worker(("words", tokenizer_file), lambda: WordEncoder(tokenizer_file))
         for batch in batches:
             rows = []
-            texts = (text.as_py() or "" for text in batch["text"])
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(texts)):
-                ids = np.append(ids, np.array([END_ID], "<u4"))
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                ids = np.append(encoder.encode(text.as_py() or ""), np.array([END_ID], "<u4"))
                 for start in range(0, len(ids), size):
                     part = ids[start:start + size]
                     rows.append((doc_id, start // size, start, len(part), zlib.crc32(part)))

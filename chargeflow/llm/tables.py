@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
 ArrowWork = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
@@ -47,3 +49,17 @@ def releasing(work: ArrowWork) -> ArrowWork:
         pa.default_memory_pool().release_unused()
 
     return run
+
+
+_KEPT: dict[Hashable, object] = {}
+
+
+def kept_in_worker(key: Hashable, make: Callable[[], T]) -> T:
+    """What ``make`` returned for ``key``, kept in this Python worker from task to task.
+
+    A worker keeps one thing only, so a job's tables do not stay in memory while the next job runs.
+    """
+    if key not in _KEPT:
+        _KEPT.clear()
+        _KEPT[key] = make()
+    return _KEPT[key]
