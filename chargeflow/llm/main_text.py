@@ -6,7 +6,7 @@ import html
 import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -49,7 +49,8 @@ _ASIDE_WORDS = frozenset("""ad ads advert adverts advertisement advertising aler
     navigation newsletter notice notification pager pagination popup promo promotion related replies reply search
     share sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget""".split())
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^"'>]|"[^"]*"|'[^']*')*+)(?:>|\Z)"""
+# A quote opens a value only after an equals sign; elsewhere it is a character like any other.
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)(?:>|\Z)"""
                   r"""|<[!?/][^>]*(?:>|\Z)""", re.S)
 _WORD = re.compile(r"[^\W\d_]+")
 _MARK = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -77,21 +78,32 @@ def _marks_aside(attributes: str) -> bool:
     return bool(_HIDDEN.search(attributes))
 
 
+def _plain(pieces: Iterable[str]) -> str:
+    """Pieces of markup-free source as text: character references decoded, white space as single spaces."""
+    return " ".join(html.unescape("".join(pieces)).split())
+
+
 def page_blocks(page: str) -> list[Block]:
     """All text blocks of a page in page order, also those of broken or cut-off markup."""
     blocks: list[Block] = []
     pieces: list[tuple[str, bool]] = []
     # Open elements as (name, is aside, article number); elements left open end with one around them.
     opened: list[tuple[str, bool, int]] = [("", False, 0)]
+    within = Counter([""])  # how many elements of each name are open
     links, articles, at = 0, 0, 0
 
     def close_block() -> None:
-        text = " ".join(html.unescape("".join(piece for piece, _ in pieces)).split())
+        text = _plain(piece for piece, _ in pieces)
         if text:
-            linked = sum(len(piece) for piece, in_link in pieces if in_link)
-            blocks.append(Block(text, linked, any(e[0] in _HEADINGS for e in opened), opened[-1][1], opened[-1][2]))
+            linked = len(_plain(piece for piece, in_link in pieces if in_link))
+            blocks.append(Block(text, linked, any(within[name] for name in _HEADINGS), opened[-1][1], opened[-1][2]))
         pieces.clear()
 
+    def close_element() -> str:
+        name = opened.pop()[0]
+        within[name] -= 1
+        return name
+
     while tag := _TAG.search(page, at):
         if tag.start() > at:
             pieces.append((page[at:tag.start()], links > 0))
@@ -107,8 +119,8 @@ def page_blocks(page: str) -> list[Block]:
         if tag[1]:
             if name == "a":
                 links = 0
-            if any(e[0] == name for e in opened):
-                while opened.pop()[0] != name:
+            if within[name]:
+                while close_element() != name:
                     pass
         elif name in _RAW:
             end = re.compile(rf"</{name}(?![a-zA-Z0-9-])[^>]*(?:>|\Z)", re.I).search(page, at)
@@ -124,8 +136,9 @@ def page_blocks(page: str) -> list[Block]:
                 articles += 1
                 article = articles
             if name in ("p", "li") and opened[-1][0] == name:
-                opened.pop()
+                close_element()
             outer_header = name == "header" and not article
+            within[name] += 1
             opened.append((name, aside or name in _ASIDE or outer_header
                            or name not in ("html", "body", "main") and _marks_aside(tag[3]), article))
     pieces.append((page[at:], links > 0))

@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -269,6 +270,24 @@ def test_main_text_leaves_out_link_lists_and_their_labels_in_an_article():
     assert main_text.main_text(page) == "\n".join(STORY)
 
 
+def test_main_text_keeps_text_after_stray_quotes_and_wide_links():
+    """Made-up paragraphs that odd markup could swallow."""
+    first, second, third = STORY
+    page = f"<article><p title=it's>{first}</p><p a=\"x>y\" b='>'>{second}</p><p>{third} <a href=x>More{' ' * 900}here</a></p></article>"
+    assert main_text.main_text(page) == f"{first}\n{second}\n{third} More here"
+
+
+def test_main_text_takes_time_in_proportion_to_the_page():
+    """Made-up pages of deeply nested and stray tags: ten times the page takes nowhere near a hundred times as long."""
+    def seconds(n):
+        begin = time.process_time()
+        for page in ("<div>a" * n, "<div>" * n + "</p>a" * n, "<div>" * n + "a</b>" * n, "<p x='" * n, "<!-- " * n):
+            main_text.main_text(page)
+        return time.process_time() - begin
+
+    assert seconds(40_000) < 40 * max(seconds(4_000), 0.01)
+
+
 def test_quality_and_toxicity_on_labelled_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
