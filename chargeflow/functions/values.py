@@ -6,12 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 AMOUNT_TYPE = "decimal(18,2)"
+_DECIMAL = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 SUCCESS_CODE = "0000"  # result code of a successful recharge
 
 
 def amount_2dp(text: Column) -> Column:
-    """Amount text (outer spaces ignored) as ``decimal(18,2)``, rounded half up; null if not a number."""
-    return F.trim(text).try_cast(AMOUNT_TYPE)
+    """Amount text (outer spaces ignored) as ``decimal(18,2)``, rounded half up; null if not a number.
+
+    A cast alone would also take digits of other scripts, and tabs around them.
+    """
+    bare = F.trim(text)
+    return F.when(bare.rlike(_DECIMAL), bare.try_cast(AMOUNT_TYPE))
 
 
 def first_chars(text: Column, n: int) -> Column:

@@ -22,6 +22,7 @@ from chargeflow.functions.text import strip_bom_and_cr, utf8_text
 from chargeflow.functions.values import (
     amount_2dp, compact_ts, duration_ms, first_chars, is_success,
 )
+from chargeflow.operators.seen_offsets import first_deliveries
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
 FILE_KEY = ["file_name", "line_no"]
@@ -51,16 +52,14 @@ BAD_DATE = "bad_date"
 UNKNOWN_PROVINCE = "UNKNOWN"
 
 
-def distinct_messages(df: DataFrame, key: list[str] | None = None) -> DataFrame:
+def distinct_messages(df: DataFrame) -> DataFrame:
     """One row per message key; rows repeating a key are copies, so any one is kept.
 
     In batch, copies are identical rows (every column derives from the same
     message), so a plain ``distinct`` removes them with a hash aggregate and
-    map-side combining.  A stream keeps the seen keys in its state store.
+    map-side combining.  A stream keeps a bit for each seen offset.
     """
-    if df.isStreaming:
-        return df.dropDuplicates(key or MESSAGE_KEY)
-    return df.distinct()
+    return first_deliveries(df) if df.isStreaming else df.distinct()
 
 
 def _parsed(df: DataFrame, text: Column, fields: list[str], keep: list[str],

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,3 +29,25 @@ def unseen(messages: DataFrame, bitmaps: DataFrame) -> DataFrame:
     found = messages.withColumn("block", F.bitmap_bucket_number("offset")).join(known, BLOCK, "left")
     new = F.col("_bits").isNull() | ~_is_set(F.col("_bits"), F.bitmap_bit_position("offset"))
     return found.where(new).select(*messages.columns)
+
+
+BLOCK_OFFSETS = 32_768
+
+
+def first_deliveries(messages: DataFrame) -> DataFrame:
+    """A stream's ``messages`` without copies: each topic, partition and offset once, however often it lands.
+
+    The state is one bitmap of 4 KB for every 32,768 offsets of a partition, not a row for each message.
+    """
+    def new_rows(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        seen = np.unpackbits(np.frombuffer(state.get[0], np.uint8)) if state.exists else np.zeros(BLOCK_OFFSETS, np.uint8)
+        for rows in batches:
+            place = (rows["offset"] % BLOCK_OFFSETS).to_numpy()
+            new = (seen[place] == 0) & ~rows["offset"].duplicated().to_numpy()
+            seen[place] = 1
+            yield rows[new].drop(columns="block")
+        state.update((np.packbits(seen).tobytes(),))
+
+    placed = messages.withColumn("block", F.floor(F.col("offset") / BLOCK_OFFSETS))
+    return placed.groupBy(*BLOCK).applyInPandasWithState(
+        new_rows, messages.schema, "bits binary", "append", "NoTimeout")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargeflow.session import checkpoint_root
+from chargeflow.session import checkpoint_root, run_folder
 
 
 def money(col: Column | str) -> Column:
@@ -88,3 +88,13 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """``df`` written to its own table and read back.
+
+    Without ``path`` the table is a new folder, called after ``name``, under the shared checkpoint folder.
+    """
+    path = path or run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

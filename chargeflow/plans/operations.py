@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from chargeflow.functions.text import strip_trailing_cr
 from chargeflow.operators import events as ev
-from chargeflow.plans.common import materialize
+from chargeflow.plans.common import materialize, stored
 from chargeflow.plans.inputs import Inputs
 from chargeflow.session import run_folder
-from chargeflow.sources.ledger import ledger_fields
+from chargeflow.sources.ledger import ledger_fields, merge_ledger
 from chargeflow.sources.ledger import load_saved_offsets as _load_saved_offsets
 
 MESSAGE_COLS = ["topic", "partition", "offset"]
@@ -37,9 +37,16 @@ def next_offsets(msgs: DataFrame) -> DataFrame:
     return msgs.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
 
 
-def consumption_ledger_update(spark: SparkSession, data_dir: str, group_id: str = "group01") -> DataFrame:
-    """Ledger rows a consumer group saves after consuming the recharge topic."""
-    return ledger_fields(next_offsets(Inputs(spark, data_dir).recharge_msgs), group_id)
+def consumption_ledger_update(spark: SparkSession, data_dir: str, group_id: str = "group01",
+                              output_path: str | None = None) -> DataFrame:
+    """Ledger rows a consumer group saves after consuming the recharge topic.
+
+    The ledger with these rows merged in, all other entries unchanged, is written as a new table.
+    """
+    inp = Inputs(spark, data_dir)
+    updates = materialize(ledger_fields(next_offsets(inp.recharge_msgs), group_id))
+    stored(merge_ledger(inp.offset_ledger, updates), "ledger", output_path)
+    return updates
 
 
 def saved_offset_resume_read(spark: SparkSession, data_dir: str, group_id: str = "group01") -> DataFrame:
@@ -226,17 +233,29 @@ def daily_ingest_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- publishing
 
-def recharge_log_replay(spark: SparkSession, data_dir: str, topic: str = RECHARGE_TOPIC) -> DataFrame:
-    """Archived log lines as topic messages: no key, the line (trailing CR removed) as value.
+def topic_messages(lines: DataFrame, topic: str, partitions: int = 12, block_lines: int = 100_000) -> DataFrame:
+    """Log lines as messages of ``topic``: no key, the line without its trailing CR as value.
+
+    All lines of a file go to one partition, where offsets follow (file_name,
+    line_no).  Lines are numbered in blocks, so that no file has to fit in one task.
+    """
+    placed = lines.select(
+        "file_name", "line_no", F.lit(topic).alias("topic"), F.lit(None).cast("binary").alias("key"),
+        F.encode(strip_trailing_cr(F.col("line")), "UTF-8").alias("value"),
+        F.pmod(F.xxhash64("file_name"), F.lit(partitions)).cast("int").alias("partition"))
+    block = F.struct("file_name", F.floor(F.col("line_no") / block_lines).alias("part"))
+    return _global_rank(placed, ["partition"], ["file_name", "line_no"], block).withColumnRenamed("_rank", "offset")
+
+
+def recharge_log_replay(spark: SparkSession, data_dir: str, topic: str = RECHARGE_TOPIC,
+                        output_path: str | None = None) -> DataFrame:
+    """Archived log lines published as messages of ``topic``, one for each line, in file order.
 
-    Rows are clustered by file and sorted by line number, so a writer
-    publishing each partition in order keeps every file's line order.
+    The messages are written to a landed topic table, from which they are read
+    back.  Publishing the same files again gives every line the same place.
     """
-    files = Inputs(spark, data_dir).recharge_files
-    out = files.select("file_name", "line_no", F.lit(topic).alias("topic"),
-                       F.lit(None).cast("binary").alias("key"),
-                       F.encode(strip_trailing_cr(F.col("line")), "UTF-8").alias("value"))
-    return out.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+    published = stored(topic_messages(Inputs(spark, data_dir).recharge_files, topic), "log-replay", output_path)
+    return published.select("file_name", "line_no", "topic", "key", "value")
 
 
 def publish_to_topic(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargeflow.operators import events as ev
-from chargeflow.plans.common import materialize, money, ratio
+from chargeflow.plans.common import materialize, money, ratio, stored
 from chargeflow.plans.inputs import Inputs
 
 MESSAGE_COLS = ["topic", "partition", "offset"]
@@ -46,12 +46,14 @@ def payment_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.select(*MESSAGE_COLS, "openid", "phone", "amount", "day", "month", "lat", "log")
 
 
-def payment_rejects(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Unusable payment messages with the first reason found; strict mode fails instead."""
+def payment_rejects(spark: SparkSession, data_dir: str, strict: bool = False,
+                    output_path: str | None = None) -> DataFrame:
+    """Unusable payment messages with the first reason found, as stored in their own table; strict mode fails instead."""
     events = Inputs(spark, data_dir).payment_events()
     if strict:
         events = ev.fail_on_rejects(events)
-    return ev.distinct_messages(ev.payment_rejects(events)).select(*MESSAGE_COLS, "reason", "raw")
+    rejects = ev.distinct_messages(ev.payment_rejects(events)).select(*MESSAGE_COLS, "reason", "raw")
+    return stored(rejects, "payment-rejects", output_path)
 
 
 def payments_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from chargeflow.functions.values import is_success
 from chargeflow.operators import events as ev
 from chargeflow.operators.enrich import attach_province
-from chargeflow.plans.common import materialize, money, ratio, running_sum, values_at_positions
+from chargeflow.plans.common import materialize, money, ratio, running_sum, stored, values_at_positions
 from chargeflow.plans.inputs import Inputs
 from chargeflow.sources.provinces import province_dimension as _province_dimension
 
@@ -99,12 +99,14 @@ def request_table(spark: SparkSession, data_dir: str) -> DataFrame:
                     "province_code", "province")
 
 
-def recharge_rejects(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Unusable recharge messages with the first reason found; strict mode fails instead."""
+def recharge_rejects(spark: SparkSession, data_dir: str, strict: bool = False,
+                     output_path: str | None = None) -> DataFrame:
+    """Unusable recharge messages with the first reason found, as stored in their own table; strict mode fails instead."""
     events = Inputs(spark, data_dir).recharge_events()
     if strict:
         events = ev.fail_on_rejects(events)
-    return ev.distinct_messages(ev.recharge_rejects(events)).select(*MESSAGE_COLS, "reason", "raw")
+    rejects = ev.distinct_messages(ev.recharge_rejects(events)).select(*MESSAGE_COLS, "reason", "raw")
+    return stored(rejects, "recharge-rejects", output_path)
 
 
 def province_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

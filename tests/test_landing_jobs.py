@@ -7,8 +7,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from chargeflow.functions.values import amount_2dp
 from chargeflow.operators.seen_offsets import offset_bitmaps, unseen
-from chargeflow.plans import recharge
+from chargeflow.plans import operations, recharge
 from chargeflow.plans.inputs import Inputs
 from chargeflow.session import run_folder
 from chargeflow.sources.landed import landed_topic_stream
@@ -110,3 +111,28 @@ def test_seen_offsets(spark):
         left = unseen(rows, offset_bitmaps(known).unionByName(offset_bitmaps(known.limit(1))))
         assert sorted((r.partition, r.offset) for r in left.collect()) == sorted(
             [(0, o) for o in offsets if o not in seen] + [(1, o) for o in offsets])
+
+
+def test_stored_results(spark, data_root, tmp_path):
+    """Published lines keep the order of their file, and the stored ledger keeps its other entries."""
+    data_dir = f"{data_root}/odd"
+    operations.recharge_log_replay(spark, data_dir, output_path=f"{tmp_path}/topic")
+    topic = spark.read.parquet(f"{tmp_path}/topic")
+    rows = sorted(map(tuple, topic.select("partition", "offset", "file_name", "line_no").collect()))
+    places = [(p, o) for p, o, *_ in rows]
+    assert len(set(places)) == len(rows) == Inputs(spark, data_dir).recharge_files.count()
+    assert [r[2:] for r in rows] == [r[2:] for r in sorted(rows, key=lambda r: (r[0], r[2].encode(), r[3]))]
+    assert all(offset == 0 or (p, offset - 1) in set(places[max(0, i - 1):i]) for i, (p, offset) in enumerate(places))
+    again = operations.topic_messages(Inputs(spark, data_dir).recharge_files, "recharge-log", block_lines=10)
+    assert diff(rows_of_spark(topic), rows_of_spark(again)) == []
+
+    updates = operations.consumption_ledger_update(spark, data_dir, output_path=f"{tmp_path}/ledger").collect()
+    before = {(r.group_id, r.field): r.value for r in Inputs(spark, data_dir).offset_ledger.collect()}
+    after = {(r.group_id, r.field): r.value for r in spark.read.parquet(f"{tmp_path}/ledger").collect()}
+    assert after == before | {(r.group_id, r.field): str(r.next_offset) for r in updates}
+
+
+def test_amounts_take_plain_digits_only(spark):
+    texts = {" 5.005 ": "5.01", "+1e2": "100.00", "-.5": "-0.50", "7.": "7.00", "\t5": None, "５": None, "5 0": None, "": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", amount_2dp(F.col("t")).cast("string").alias("a"))
+    assert {r.t: r.a for r in rows.collect()} == texts
