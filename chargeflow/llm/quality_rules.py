@@ -26,7 +26,8 @@ LEAST_REFERENCE_WORDS = 10_000
 def repeated_window_words(df: DataFrame, words: str = "words") -> DataFrame:
     """``df`` with ``n_repeat_words``: the words inside windows of three that occur twice or more in the text."""
     windows = F.greatest(F.size(words) - 2, F.lit(0))
-    hashes = F.transform(F.arrays_zip(*[F.slice(words, start, windows) for start in (1, 2, 3)]), lambda w: F.xxhash64(w))
+    first, second, third = (F.slice(words, start, windows) for start in (1, 2, 3))
+    hashes = F.zip_with(F.zip_with(first, second, lambda a, b: F.xxhash64(a, b)), third, lambda ab, c: F.xxhash64(ab, c))
     # Most texts repeat no window, which a set of hashes shows; only the others are sorted.
     repeats = F.size(F.array_distinct("_hashes")) < F.size("_hashes")
     placed = F.sort_array(F.transform("_hashes", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
@@ -73,14 +74,16 @@ def text_profiles(docs: DataFrame, common: DataFrame) -> DataFrame:
     doc_id, lang, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, and the
     histograms ``classes`` (characters) and ``usual`` (the language's common words, then all others).
     """
-    # There is one row for each language.
+    # There is one row for each language.  Other words are left out first, by one look at a set.
+    anywhere = sorted({word for row in common.collect() for word in row["common"]})
     rows = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), text_or_empty().alias("text"))
     rows = rows.join(F.broadcast(common.withColumnRenamed("lang", "_lang")), F.col("lang") == F.col("_lang"), "left")
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
-    ranks = F.array_remove(F.transform("words", lambda w: F.array_position("common", w)), 0)
     rows = with_classes(repeated_window_words(rows.withColumn("words", words_of(F.col("text")))))
-    rows = rows.withColumn("_lines", lines).withColumn("_ranks", ranks)
-    counts = [F.size("_ranks") - F.size(F.array_remove("_ranks", k)) for k in range(1, COMMON_WORDS + 1)]
+    rows = rows.withColumn("_lines", lines).withColumn("_usual", F.filter("words", lambda word: word.isin(anywhere)))
+    counts = F.transform("common", lambda word: (F.size("_usual") - F.size(F.array_remove("_usual", word))).cast("long"))
+    rows = rows.withColumn("_counts", counts)
+    others = F.size("words") - F.aggregate("_counts", F.lit(0).cast("long"), lambda a, b: a + b)
     place = {name: i for i, name in enumerate(CHARACTER_CLASSES)}
     return rows.select(
         "doc_id", "lang", F.size("words").cast("long").alias("n_words"),
@@ -88,8 +91,7 @@ def text_profiles(docs: DataFrame, common: DataFrame) -> DataFrame:
         F.col("classes")[place["symbol"]].alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words", "classes",
-        F.when(F.col("common").isNotNull(), F.array(*counts, F.size("words") - F.size("_ranks")).cast("array<long>"))
-        .alias("usual"))
+        F.concat("_counts", F.array(others)).alias("usual"))
 
 
 def language_references(profiles: DataFrame) -> DataFrame:
