@@ -58,6 +58,17 @@ def test_exact_duplicates(spark, texts):
     assert sorted(r.doc_id for r in left.collect()) == sorted(keep.values())
 
 
+@pytest.mark.parametrize("hot_groups", [1, 8, 1024])
+def test_large_groups_of_copies(spark, monkeypatch, hot_groups):
+    monkeypatch.setattr(exact_duplicates, "HOT_GROUPS", hot_groups)
+    docs = documents(spark, ["copy"] * 50 + ["other", "Other", "alone", None, ""]).unionByName(
+        documents(spark, ["copy"]).withColumn("doc_id", F.lit(None).cast("long")))
+    rows = exact_duplicates.exact_duplicates(docs).drop("digest").collect()
+    expected = [(i, 49, 51, i == 49) for i in range(50)] + [(None, 49, 51, False)]
+    expected += [(50, 51, 2, False), (51, 51, 2, True), (52, 52, 1, True), (53, 54, 2, False), (54, 54, 2, True)]
+    assert sorted(map(tuple, rows), key=str) == sorted(expected, key=str)
+
+
 def shingles(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
@@ -227,19 +238,61 @@ def test_words_in_senseless_order_score_lower(spark):
     assert min(rows[i] for i in range(400)) > max(rows[i] for i in range(400, 420)) + 0.7
 
 
-def test_vector_search_is_exact(spark):
-    rng = np.random.default_rng(5)
-    vectors = np.floor(rng.normal(size=(700, 8)) * 40)
-    vectors[100:400] = vectors[100]  # many ties
+def check_products(spark, vectors, block_vectors):
     data = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<double>")
-    found = vector_search.nearest_by_product(data, data.where("vec_id % 50 = 0"), k=5).collect()
+    found = vector_search.nearest_by_product(data, data.where("vec_id % 50 = 0"), 5, block_vectors).collect()
     products = vectors @ vectors.T
-    for query in range(0, 700, 50):
-        order = sorted((i for i in range(700) if i != query), key=lambda i: (-products[query, i], i))[:5]
+    for query in range(0, len(vectors), 50):
+        order = sorted((i for i in range(len(vectors)) if i != query), key=lambda i: (-products[query, i], i))[:5]
         own = sorted((r for r in found if r.query_id == query), key=lambda r: r.rank)
         assert [(r.vec_id, r.score) for r in own] == [(i, int(products[query, i])) for i in order]
 
 
+def clusters(n, seed=3):
+    """Vectors close to one of 20 far directions."""
+    rng = np.random.default_rng(seed)
+    far = rng.normal(size=(20, 8))
+    far *= 2000 / np.linalg.norm(far, axis=1)[:, None]
+    return np.floor(far[rng.integers(20, size=n)] + rng.normal(size=(n, 8)) * 10)
+
+
+@pytest.mark.parametrize("block_vectors", [60, 4096])
+def test_vector_search_is_exact(spark, block_vectors):
+    vectors = np.floor(np.random.default_rng(1).normal(size=(700, 8)) * 40)
+    vectors[100:400] = vectors[100]  # many ties
+    check_products(spark, vectors, block_vectors)
+    check_products(spark, clusters(700), block_vectors)
+
+
+def test_vector_search_of_odd_rows(spark):
+    rows = [(1, [1.0, 2.0]), (2, [3.0, 1.0]), (2, [5.0, 5.0]), (3, [1.0]), (4, []), (5, None), (None, [9.0, 9.0])]
+    data = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    found = {tuple(r) for r in vector_search.nearest_by_product(data, data, 5).collect()}
+    assert found == {(1, 1, 2, 15), (1, 2, 2, 5), (2, 1, 1, 15), (2, 2, 1, 5)}
+    assert vector_search.nearest_by_product(data.limit(0), data, 5).count() == 0
+    assert vector_search.nearest_by_product(data, data.limit(0), 5).count() == 0
+
+
+def test_vector_search_leaves_out_far_nodes():
+    vectors = clusters(40_000)
+    ids = np.arange(len(vectors))
+    search = vector_search.Search(vector_search.cover_tree(ids[::20], vectors[::20]), 5)
+    search.meet(vector_search.cover_tree(ids, vectors))
+    assert search.compared < 0.2 * len(vectors) * len(search.least)
+
+
+def test_vector_search_leaves_out_far_blocks(spark):
+    vectors = clusters(3000)
+    data = spark.createDataFrame([(i, v.tolist(), 8) for i, v in enumerate(vectors)],
+                                 "vec_id long, vector array<double>, size int")
+    cells, trees = vector_search._in_trees(data, 50)
+    groups, asked = vector_search._in_trees(data.where("vec_id % 20 = 0"), 5)
+    trees = trees.withColumn("share", F.lit(0).cast("long"))
+    first = vector_search._search(vector_search._first_searches(asked, cells, 5, 1), trees)
+    pairs = trees.count() * asked.count()
+    assert vector_search.further_searches(first, cells).count() < 0.5 * pairs
+
+
 def test_main_text():
     # A made-up page with unclosed tags, cut off at the end.
     page = """<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><ul><li><a href=x>Home</a></ul></nav>
