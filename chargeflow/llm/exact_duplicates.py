@@ -13,6 +13,9 @@ PREFIX_CHARS = 64
 # Surviving groups are marked in this many hash buckets, so the table that is
 # broadcast has at most as many rows however large the input is.
 MARK_BUCKETS = 1 << 20
+# A group with more than this part of all rows is hot.  There are fewer such groups
+# than this, so they are broadcast, and their rows never meet in one task.
+HOT_GROUPS = 1024
 
 
 def normalised(text: Column) -> Column:
@@ -56,11 +59,16 @@ def exact_duplicates(docs: DataFrame, all_digests: bool = False) -> DataFrame:
         "doc_id", "_suspect", (digest if all_digests else F.when(F.col("_suspect"), digest)).alias("digest"))
     groups = (hashed.where("_suspect").groupBy(F.col("digest").alias("_group"))
               .agg(F.max("doc_id").alias("_keep"), F.count(F.lit(1)).alias("_size")))
-    # Rows without a digest get a key of their own, so that they do not meet in one task.
-    key = F.coalesce("digest", F.concat(F.lit("unique "), F.col("doc_id").cast("string")))
-    found = hashed.withColumn("_key", key).join(groups, F.col("_key") == F.col("_group"), "left")
-    keep = F.when(F.col("_size").isNull(), F.col("doc_id")).otherwise(F.col("_keep"))
-    return found.select("doc_id", keep.alias("keep_id"), F.coalesce("_size", F.lit(1)).alias("group_size"),
+    hot = groups.where(F.col("_size") > docs.count() / HOT_GROUPS).select(
+        F.col("_group").alias("_hot"), F.struct("_keep", "_size").alias("_hot_group"))
+    rows = hashed.join(F.broadcast(hot), F.col("digest") == F.col("_hot"), "left")
+    # Rows that need no further group get a key of their own, so that they do not meet in one task.
+    unique = F.concat(F.lit("unique "), F.coalesce("doc_id", F.monotonically_increasing_id()).cast("string"))
+    key = F.when(F.col("_suspect") & F.col("_hot").isNull(), F.col("digest")).otherwise(unique)
+    found = (rows.withColumn("_key", key).join(groups, F.col("_key") == F.col("_group"), "left")
+             .withColumn("_found", F.coalesce(F.when(F.col("_size").isNotNull(), F.struct("_keep", "_size")), "_hot_group")))
+    keep = F.when(F.col("_found").isNull(), F.col("doc_id")).otherwise(F.col("_found._keep"))
+    return found.select("doc_id", keep.alias("keep_id"), F.coalesce("_found._size", F.lit(1)).alias("group_size"),
                         F.col("doc_id").eqNullSafe(keep).alias("kept"), "digest")
 
 
