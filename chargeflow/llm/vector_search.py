@@ -322,7 +322,7 @@ def nearest_by_product(data: DataFrame, queries: DataFrame, k: int, block_vector
     cells, trees = _in_trees(sized(data), block_vectors)
     groups, asked = _in_trees(sized(queries), block_vectors)
     shares = max(1, -(-sum(int(own.blocks.sum()) for own in groups.values()) // SHARE_GROUPS))
-    trees = trees.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shares - 1).cast("long"))))
+    trees = materialize(trees).withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shares - 1).cast("long"))))
     first = materialize(_search(_first_searches(asked, cells, k, shares), trees))
     found = _products(first).unionByName(_products(_search(further_searches(first, cells), trees)))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
