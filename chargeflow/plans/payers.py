@@ -1,4 +1,4 @@
-"""Payers: groups of phones linked by shared accounts, and the chance that a phone pays again."""
+"""Payers: groups of phones linked by shared accounts, the chance that a phone pays again, and impossible journeys."""
 
 from __future__ import annotations
 
@@ -8,12 +8,13 @@ from functools import reduce
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargeflow.operators.components import connected_components
 from chargeflow.plans.common import materialize
 from chargeflow.plans.inputs import Inputs
+from chargeflow.plans.payments import payment_instant
 
 # Marks before the names of a graph's two kinds of nodes; phones sort before accounts.
 PHONE, ACCOUNT = "0", "1"
@@ -90,3 +91,44 @@ def return_probabilities(payments: DataFrame, cutoff: str, window: int = 30) ->
 def payer_return_model(spark: SparkSession, data_dir: str, cutoff: str = "2026-06-01") -> DataFrame:
     """Every phone that paid before ``cutoff`` with its chance to pay again within 30 days."""
     return return_probabilities(Inputs(spark, data_dir).payments(), cutoff)
+
+
+EARTH_RADIUS_KM = 6371
+
+
+def great_circle_km(a: Column, b: Column) -> Column:
+    """The distance between two places, structs with lat and log (longitude) in degrees."""
+    def half_chord(field: str) -> Column:
+        return F.pow(F.sin(F.radians(a[field] - b[field]) / 2), 2)
+
+    h = half_chord("lat") + F.cos(F.radians(a["lat"])) * F.cos(F.radians(b["lat"])) * half_chord("log")
+    return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(h)))
+
+
+def impossible_journeys(payments: DataFrame, max_speed: float, min_distance: float) -> DataFrame:
+    """Payments too far from the same phone's previous one to be reached at ``max_speed`` km/h.
+
+    Payments without phone, place or exact time are left out.  Each day of a
+    phone is compared on its own, led by the last payment of its day before,
+    so a phone with very many payments is spread over its days.
+    """
+    seen = payments.select("topic", "phone", F.struct(payment_instant(F.col("date_text")).alias("ts"),
+                                                      "partition", "offset", "lat", "log").alias("at"))
+    seen = materialize(seen.where("phone is not null and at.ts is not null and at.lat between -90 and 90 "
+                                  "and at.log between -180 and 180").withColumn("day", F.to_date("at.ts")))
+    last = seen.groupBy("phone", "day").agg(F.max("at").alias("at"))
+    by_day = Window.partitionBy("phone").orderBy("day")  # one row for each day of a phone
+    led = last.select("phone", F.lead("day").over(by_day).alias("day"), "at").where("day is not null")
+    day = Window.partitionBy("phone", "day").orderBy("at")
+    pairs = (seen.withColumn("led", F.lit(False)).unionByName(led.withColumn("led", F.lit(True)), allowMissingColumns=True)
+             .withColumn("before", F.lag("at").over(day)).where(~F.col("led") & F.col("before").isNotNull()))
+    hours = (F.unix_micros("at.ts") - F.unix_micros("before.ts")) / 3.6e9
+    found = pairs.withColumn("distance_km", great_circle_km(F.col("at"), F.col("before")))
+    return found.where((F.col("distance_km") >= min_distance) & (F.col("distance_km") > max_speed * hours)).select(
+        "topic", "at.partition", "at.offset", "phone", F.col("before.ts").alias("previous_time"),
+        F.col("at.ts").alias("payment_time"), "distance_km")
+
+
+def payer_travel_alerts(spark: SparkSession, data_dir: str, max_speed: float = 900, min_distance: float = 10) -> DataFrame:
+    """Payments that the phone's owner could not have travelled to in time, a sign of a stolen or shared number."""
+    return impossible_journeys(Inputs(spark, data_dir).payments(), max_speed, min_distance)
