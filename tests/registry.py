@@ -7,7 +7,7 @@ import importlib
 MODULES = ["chargeflow.plans.recharge", "chargeflow.plans.payments", "chargeflow.plans.operations",
            "chargeflow.plans.models", "chargeflow.streaming.jobs", "chargeflow.streaming.replay",
            "chargeflow.streaming.unanswered", "chargeflow.streaming.catch_up", "chargeflow.streaming.event_store",
-           "chargeflow.plans.orders", "chargeflow.plans.payers", "chargeflow.plans.bookings"]
+           "chargeflow.plans.orders", "chargeflow.plans.payers", "chargeflow.plans.bookings", "chargeflow.streaming.rewind"]
 
 
 def report(name: str):
