@@ -83,25 +83,30 @@ def new_run(spark: SparkSession, name: str) -> StreamRun:
     return StreamRun(run_folder(spark, name))
 
 
-def start_query(writer, spark: SparkSession, run: StreamRun):
-    """Start a streaming query of ``run``; the session's own settings stay as they are."""
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(run.state_partitions or previous))
+def start_query(writer, spark: SparkSession, run: StreamRun, settings: dict[str, str] | None = None):
+    """Start a streaming query of ``run`` with ``settings``; the session's own settings stay as they are."""
+    settings = dict(settings or {})
+    if run.state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(run.state_partitions)
+    previous = {key: spark.conf.get(key) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         query = writer.trigger(**run.trigger).start()
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
     run.queries.append(query)
     return query
 
 
 def start_batches(df: DataFrame, run: StreamRun, name: str,
-                  handler: Callable[[DataFrame, int], None], output_mode: str = "append"):
+                  handler: Callable[[DataFrame, int], None], output_mode: str = "append",
+                  settings: dict[str, str] | None = None):
     """Start one streaming query whose micro-batches go to ``handler`` (own checkpoint)."""
     w = (df.writeStream.outputMode(output_mode).option("checkpointLocation", run.checkpoint(name))
          .foreachBatch(handler).queryName(f"{name}_{os.path.basename(run.root)}".replace("-", "_")))
-    return start_query(w, df.sparkSession, run)
+    return start_query(w, df.sparkSession, run, settings)
 
 
 def await_all(run: StreamRun) -> None:

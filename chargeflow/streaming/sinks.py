@@ -44,6 +44,11 @@ class KeyedTable:
     def upsert(self, df: DataFrame, batch_id: int) -> None:
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(_batch_path(self.path, batch_id))
 
+    def written_by(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows of one batch; none if there was no such batch."""
+        path = _batch_path(self.path, batch_id)
+        return spark.read.schema(self.schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], self.schema)
+
     def log(self, spark: SparkSession) -> DataFrame:
         """Every written row with its ``batch_id``."""
         if not path_exists(spark, self.path):
