@@ -372,3 +372,11 @@ def test_models_without_labels(spark, texts):
     assert quality.drop_low_quality(docs, none).count() == len(texts)
     lexicon = toxicity.learn_lexicon(toxicity.labelled_sample(docs, none))
     assert toxicity.toxicity_scores(docs, lexicon).where("score between 0 and 1").count() == len(texts)
+
+
+def test_quality_counts_every_good_document(spark):
+    good = [(i, "en", f"made up text number {i}") for i in range(20)]
+    docs = spark.createDataFrame([*good, (20, "en", "bad")], "doc_id long, lang string, text string")
+    labels = spark.createDataFrame([(i, int(i < 20)) for i in range(21)], "doc_id long, quality int")
+    counts = quality.fit_quality(docs, labels).table[2]
+    assert np.frombuffer(counts, np.int64).sum() == sum(len(text) for _, _, text in good)
