@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargeflow.functions.values import money_text
+from chargeflow.functions.values import first_chars, is_success, money_text
 from chargeflow.operators import events as ev
 from chargeflow.operators.enrich import attach_province
+from chargeflow.plans.common import materialize
 from chargeflow.plans.inputs import Inputs
 from chargeflow.plans.operations import _global_rank
 from chargeflow.session import run_folder
@@ -21,7 +22,7 @@ def delivery_batches(msgs: DataFrame, batch_size: int) -> DataFrame:
     The global order is computed per minute of arrival: minute counts get a
     prefix sum, rows are numbered inside their minute only.
     """
-    distinct = ev.distinct_messages(msgs)
+    distinct = materialize(ev.distinct_messages(msgs))
     ranked = _global_rank(distinct, [], ["timestamp", "partition", "offset"],
                           F.date_trunc("minute", "timestamp"))
     return ranked.withColumn("batch_no", F.floor(F.col("_rank") / batch_size).cast("bigint")).drop("_rank")
@@ -32,12 +33,15 @@ def upsert_sink_replay(spark: SparkSession, data_dir: str, batch_size: int = 100
     """Province-minute request totals after deliveries where every ``repeat_every``-th
     batch (0, 5, 10, ...) arrives twice; the merge ignores batch numbers seen before."""
     inp = Inputs(spark, data_dir)
-    batches = delivery_batches(inp.recharge_msgs, batch_size)
-    requests = attach_province(ev.valid_requests(
-        ev.recharge_events(ev.decode_recharge(batches, ["batch_no"])), ids=["topic", "partition", "offset", "batch_no"]),
-        inp.provinces)
-    deltas = requests.groupBy("batch_no", "province", "minute").agg(
-        F.sum("amount").alias("total_amount"), F.count_if("success").alias("success_count"))
+    events = inp.recharge_events()
+    valid = (F.col("kind") == "request") & F.col("reason").isNull()
+    # Every message counts for the batches, but only the typed columns of requests travel with them.
+    rows = events.select(*ev.MESSAGE_KEY, "timestamp", *[F.when(valid, column).alias(name) for name, column in {
+        "minute": first_chars(F.col("requestId"), 12), "amount": F.col("amount"),
+        "success": is_success(F.col("bussinessRst")), "province_code": F.col("provinceCode")}.items()])
+    requests = attach_province(delivery_batches(rows, batch_size).where("minute is not null"), inp.provinces)
+    deltas = materialize(requests.groupBy("batch_no", "province", "minute").agg(
+        F.sum("amount").alias("total_amount"), F.count_if("success").alias("success_count")))
     first = deltas.withColumn("delivery_seq", F.col("batch_no") * 2)
     again = deltas.where(F.col("batch_no") % repeat_every == 0).withColumn(
         "delivery_seq", F.col("batch_no") * 2 + 1)

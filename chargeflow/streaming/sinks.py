@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,18 +107,23 @@ class DeltaMergeTable:
     in one job with the same rule: the first delivery of a batch number wins,
     and batches merged by earlier calls stay as they are.
     ``read`` adds up the deltas per key.
+
+    A sequence may hold very many small batches, so their rows lie together
+    with their batch number, not in a folder for each.
     """
 
     def __init__(self, path: str, keys: Sequence[str], sums: Sequence[str]):
-        self.path = path
+        self.batches = os.path.join(path, "batches")
+        self.deliveries = os.path.join(path, "deliveries")
         self.keys = list(keys)
         self.sums = list(sums)
-        self.schema = None
 
     def merge(self, spark: SparkSession, deltas: DataFrame, batch_id: int) -> bool:
-        target = _batch_path(self.path, batch_id)
+        target = _batch_path(self.batches, batch_id)
         if path_exists(spark, os.path.join(target, "_SUCCESS")):
             return False
+        if path_exists(spark, self.deliveries) and not spark.read.parquet(self.deliveries).where(F.col("batch_id") == batch_id).isEmpty():
+            return False
         deltas.select(*self.keys, *self.sums).write.mode("overwrite").parquet(target)
         return True
 
@@ -127,17 +133,17 @@ class DeltaMergeTable:
         # A batch number is taken from its first delivery only.
         by_batch = deliveries.groupBy(batch_col).agg(F.min(seq_col).alias("_first_seq"))
         kept = deliveries.join(by_batch, batch_col).where(F.col(seq_col) == F.col("_first_seq"))
-        new = kept.select(*self.keys, *self.sums, F.col(batch_col).alias("batch_id"))
-        self.schema = new.schema
-        if path_exists(new.sparkSession, self.path):
-            merged = self._log(new.sparkSession).select("batch_id").distinct()
-            new = new.join(merged, "batch_id", "left_anti")
-        new.write.mode("append").partitionBy("batch_id").parquet(self.path)
-
-    def _log(self, spark: SparkSession) -> DataFrame:
-        # A table without rows has no files to take a schema from.
-        reader = spark.read.schema(self.schema) if self.schema else spark.read
-        return reader.parquet(self.path)
+        new = kept.select(*self.keys, *self.sums, F.col(batch_col).cast("long").alias("batch_id"))
+        merged = self._log(new.sparkSession)
+        if merged is not None:
+            new = new.join(merged.select("batch_id").distinct(), "batch_id", "left_anti").select(*new.columns)
+        new.write.mode("append").parquet(self.deliveries)
+
+    def _log(self, spark: SparkSession) -> DataFrame | None:
+        """Every merged row with its ``batch_id``; None before the first merge."""
+        columns = [*self.keys, *self.sums, F.col("batch_id").cast("long").alias("batch_id")]
+        parts = [spark.read.parquet(path).select(*columns) for path in (self.batches, self.deliveries) if path_exists(spark, path)]
+        return reduce(DataFrame.unionByName, parts) if parts else None
 
     def read(self, spark: SparkSession) -> DataFrame:
         log = self._log(spark)

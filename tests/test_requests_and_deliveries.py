@@ -50,3 +50,12 @@ def test_unanswered_requests_with_the_default_state_store(spark, landed):
     finally:
         spark.conf.set(STATE_STORE, before)
     assert sorted((r.request_id[17:], r.province) for r in rows) == [("a", "North"), ("c", "North")]
+
+
+def test_many_deliveries_share_files(spark, tmp_path):
+    table = DeltaMergeTable(str(tmp_path / "t"), ["k"], ["n"])
+    table.merge_deliveries(spark.range(500).select(
+        F.lit("a").alias("k"), F.lit(1).alias("n"), F.col("id").alias("batch_no"), F.col("id").alias("delivery_seq")))
+    assert not table.merge(spark, spark.createDataFrame([("a", 1)], "k string, n int"), 7)   # seen before
+    assert [tuple(r) for r in table.read(spark).collect()] == [("a", 500)]
+    assert sum(len(files) for _, _, files in os.walk(tmp_path)) < 100
