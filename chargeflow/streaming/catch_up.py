@@ -77,7 +77,8 @@ def catch_up(messages: DataFrame, store: GroupStore, group_id: str) -> DataFrame
     # Several entries may name one partition; the one that reads most of it counts for the amounts by hour.
     widest = Window.partitionBy("topic", "partition").orderBy("next_offset", "field")
     entries = positions.withColumn("counts", F.row_number().over(widest) == 1)
-    unread = messages.join(entries, ["topic", "partition"]).where(F.col("offset") >= F.col("next_offset"))
+    # There is one position for each partition; without the hint all messages of a partition would go to one task.
+    unread = messages.join(F.broadcast(entries), ["topic", "partition"]).where(F.col("offset") >= F.col("next_offset"))
     events = ev.recharge_events(ev.decode_recharge(unread, ["field", "counts"]))
     valid = (F.col("kind") == "notification") & F.col("reason").isNull()
     read = ev.distinct_messages(events.select(

@@ -60,7 +60,8 @@ def _counted(messages: DataFrame, entries: DataFrame) -> DataFrame:
     first = F.floor(F.col("from_offset") / BLOCK_OFFSETS) * BLOCK_OFFSETS
     widest = Window.partitionBy(*PARTITION).orderBy("from_offset", "field")
     entries = entries.withColumn("widest", F.row_number().over(widest) == 1)
-    read = messages.join(entries, PARTITION).where(
+    # There are as many entries as partitions; without the hint all messages of a partition would go to one task.
+    read = messages.join(F.broadcast(entries), PARTITION).where(
         (F.col("offset") >= first) & (F.col("end").isNull() | (F.col("offset") < F.col("end"))))
     events = ev.recharge_events(ev.decode_recharge(read, ["field", "from_offset", "widest"]))
     valid = (F.col("kind") == "notification") & F.col("reason").isNull()

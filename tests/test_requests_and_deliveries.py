@@ -59,3 +59,20 @@ def test_many_deliveries_share_files(spark, tmp_path):
     assert not table.merge(spark, spark.createDataFrame([("a", 1)], "k string, n int"), 7)   # seen before
     assert [tuple(r) for r in table.read(spark).collect()] == [("a", 500)]
     assert sum(len(files) for _, _, files in os.walk(tmp_path)) < 100
+
+
+def test_replayed_messages_are_not_gathered_by_partition(spark, landed):
+    messages = spark.read.parquet(f"{landed([(0, NOTIFICATION, 'a'), (1, NOTIFICATION, 'b')])}/recharge_msgs.parquet")
+    store = rewind.BlockStore(run_folder(spark, "test-replay"))
+    store.import_ledger(spark.createDataFrame([("g", "recharge-log-0", "1")], "group_id string, field string, value string"))
+    joined = []
+
+    def join(self, other, *rest):
+        joined.append("strategy=broadcast" in other._jdf.queryExecution().analyzed().toString())
+        return original(self, other, *rest)
+
+    original = type(messages).join
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(messages), "join", join)
+        rewind.count_saved(messages, store, "g")
+    assert joined == [True]
