@@ -148,7 +148,8 @@ def start_rejects_and_ledger(events: DataFrame, run: StreamRun, group_id: str =
         nxt = batch.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
         ledger.upsert(ledger_fields(nxt, group_id), batch_id)
 
-    start_batches(events, run, "rejects_ledger", kept(handle))
+    # Only these columns are read and kept for the two writes.
+    start_batches(events.select(*REJECT_SCHEMA.fieldNames()), run, "rejects_ledger", kept(handle))
     return rejects, ledger
 
 
