@@ -190,10 +190,16 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     dec = ev.decode_recharge(inp.recharge_msgs).select(*MESSAGE_COLS, "text", "parse_ok").unionByName(
         ev.decode_payment(inp.payment_msgs).select(*MESSAGE_COLS, "text", "parse_ok"))
+    # A message's expected fields are bits of one number, so that removing copies takes little memory for each message.
+    names = sorted({name for fields in EXPECTED_FIELDS.values() for name in fields})
     keys = dec.where("parse_ok").select(*MESSAGE_COLS, F.array_distinct(F.json_object_keys("text")).alias("k"))
-    keys = ev.distinct_messages(keys)
-    exploded = keys.select("topic", F.explode("k").alias("field_name"))
-    g = exploded.groupBy("topic", "field_name").agg(F.count(F.lit(1)).alias("message_count"))
+    bits = sum((F.when(F.array_contains("k", name), 1 << i).otherwise(0) for i, name in enumerate(names)), F.lit(0))
+    keys = ev.distinct_messages(keys.select(
+        *MESSAGE_COLS, bits.alias("bits"), F.array_except("k", F.array(*map(F.lit, names))).alias("others")))
+    shapes = keys.groupBy("topic", "bits", "others").agg(F.count(F.lit(1)).alias("n"))
+    present = F.array_compact(F.array(*[F.when(F.getbit("bits", F.lit(i)) == 1, name) for i, name in enumerate(names)]))
+    exploded = shapes.select("topic", "n", F.explode(F.concat(present, "others")).alias("field_name"))
+    g = exploded.groupBy("topic", "field_name").agg(F.sum("n").alias("message_count"))
     expected = F.lit(False)
     for topic, fields in EXPECTED_FIELDS.items():
         expected = expected | ((F.col("topic") == topic) & F.col("field_name").isin(*fields))

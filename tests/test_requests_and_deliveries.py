@@ -76,3 +76,11 @@ def test_replayed_messages_are_not_gathered_by_partition(spark, landed):
         patch.setattr(type(messages), "join", join)
         rewind.count_saved(messages, store, "g")
     assert joined == [True]
+
+
+def test_field_names_count_each_message_once(spark, landed):
+    extra = {"money": "1", "Money": None, "new": {"lat": 1}}
+    data_dir = landed([(0, REQUEST, "a")], [(0, extra), (1, {"money": "2"}), (2, {})])
+    rows = {(r.topic, r.field_name): (r.message_count, r.expected) for r in operations.schema_drift_report(spark, data_dir).collect()}
+    assert {k[1]: v for k, v in rows.items() if k[0] == "pay_json"} == {"money": (2, True), "Money": (1, False), "new": (1, False)}
+    assert rows["recharge-log", "requestId"] == (1, True) and len(rows) == 8
