@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import filterfalse
 
 import numpy as np
@@ -60,8 +60,11 @@ class WordEncoder:
         self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(_WORD_END)]] = True
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of ``text``."""
+    def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """The ids of each text."""
+        return map(self._ids, texts)
+
+    def _ids(self, text: str) -> np.ndarray:
         if _WHOLE.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
         chunks = text.lower().split()
@@ -103,8 +106,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_TOKE
         encoder = kept_in_worker(("words", tokenizer_file), lambda: WordEncoder(tokenizer_file))
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = np.append(encoder.encode(text.as_py() or ""), np.array([END_ID], "<u4"))
+            texts = (text.as_py() or "" for text in batch["text"])
+            for doc_id, found in zip(batch["doc_id"].to_pylist(), encoder.encode(texts)):
+                ids = np.append(found, np.array([END_ID], "<u4"))
                 for start in range(0, len(ids), size):
                     part = ids[start:start + size]
                     rows.append((doc_id, start // size, start, len(part), zlib.crc32(part)))
